@@ -106,3 +106,65 @@ def incremental_runs(raw: pd.DataFrame, days: int = 1) -> dict:
         for k, v in batch.items():
             target[k] = dict(v, ingestion_ts=as_of)
     return target
+
+
+def cleaned_customers(raw: pd.DataFrame) -> list[dict]:
+    prefix = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?", re.S)
+    out = []
+    for r in raw.itertuples(index=False):
+        name = trim(r.name)
+        first = None if name is None else name.split(" ")[0]
+        last = None if name is None or " " not in name else name[name.index(" ") + 1:]
+        email = trim(r.email)
+        email = None if email in (None, "") else email.lower()
+        region = trim(r.region)
+        region = None if region in (None, "") else region
+        sd = trim(r.signup_date)
+        signup = None
+        if sd is not None and prefix.fullmatch(sd):
+            try:
+                signup = dt.date.fromisoformat(sd[:10])
+            except ValueError:
+                signup = None
+        out.append({"customer_id": clean_id(r.customer_id), "full_name": name, "first_name": first,
+                    "last_name": last, "email": email, "region": region, "signup_date": signup,
+                    "landed_at": r.landed_at.to_pydatetime()})
+    return out
+
+
+def dimension(rows: list[dict], as_of: dt.datetime) -> dict:
+    best = {}
+    for row in rows:
+        k = row["customer_id"]
+        if k is None:
+            continue
+        eff = as_of if row["signup_date"] is None else dt.datetime.combine(row["signup_date"], dt.time())
+        key = (eff, row["landed_at"]) + tuple(_key(row[c]) for c in ("email", "first_name", "last_name",
+                                                                      "region", "full_name"))
+        if k not in best or key > best[k][0]:
+            best[k] = (key, row)
+    return {k: v[1] for k, v in best.items()}
+
+
+def snapshot_runs(raw: pd.DataFrame) -> list[dict]:
+    """History after one snapshot run per landing date, literally as defined."""
+    rows = cleaned_customers(raw)
+    dates = sorted({r["landed_at"].date() for r in rows})
+    tracked = ("first_name", "last_name", "email", "region")
+    history: list[dict] = []
+    open_by_id: dict = {}
+    for d in dates:
+        as_of = dt.datetime.combine(d + dt.timedelta(days=1), dt.time())
+        src = dimension([r for r in rows if r["landed_at"] < as_of], as_of)
+        for k, row in src.items():
+            cur = open_by_id.get(k)
+            if cur is not None and all(cur[c] == row[c] for c in tracked):
+                continue
+            if cur is not None:
+                cur["valid_to"] = as_of
+            new = {c: row[c] for c in ("customer_id", "full_name", "first_name", "last_name", "email",
+                                       "region", "signup_date")}
+            new.update(valid_from=as_of, valid_to=None)
+            history.append(new)
+            open_by_id[k] = new
+    return history
