@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.config import DEFAULT_AS_OF, SUCCESS_STATUSES, VALID_STATUSES
@@ -242,3 +242,49 @@ def duplicate_resend_report(spark: SparkSession, root: str) -> DataFrame:
     return (per_id.where(F.col("raw_rows") > 1)
             .select("transaction_id", "raw_rows", "loads", "changed", "first_landed_at", "last_landed_at",
                     F.col("w.status").alias("final_status")))
+
+
+def daily_landing_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw table and landing date: rows and rows staging would reject
+    (no usable id, or a present but unparseable amount, date or signup date)."""
+    cust = tables.raw_customers(spark, root)
+    txn = tables.raw_transactions(spark, root)
+    c_reject = (C.parse_id("customer_id").isNull()
+                | (F.col("signup_date").isNotNull() & C.parse_date_prefix("signup_date").isNull()))
+    t_reject = (C.parse_id("transaction_id").isNull()
+                | (F.col("amount").isNotNull() & C.parse_amount("amount").isNull())
+                | (F.col("transaction_date").isNotNull() & C.parse_date_strict("transaction_date").isNull()))
+    parts = []
+    for name, df, rej in (("raw_customers", cust, c_reject), ("raw_transactions", txn, t_reject)):
+        parts.append(df.groupBy(F.to_date("landed_at").alias("landing_date")).agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(rej).alias("rejects"))
+            .select(F.lit(name).alias("table_name"), "*"))
+    return parts[0].unionByName(parts[1]).withColumn("reject_rate", F.col("rejects") / F.col("rows"))
+
+
+def volume_anomaly_detection(spark: SparkSession, root: str, baseline_days: int = 28, threshold: float = 3.0,
+                             min_history: int = 7) -> DataFrame:
+    """Flag landing days whose volume or reject rate departs from the
+    table's recent normal: the mean and standard deviation over the previous
+    ``baseline_days`` landing days, with a z-score beyond ``threshold``
+    (volume either way, reject rate upwards) once ``min_history`` days exist.
+
+    Each table's window holds one row per landing day, so it stays small."""
+    daily = daily_landing_volume(spark, root)
+    before = Window.partitionBy("table_name").orderBy("landing_date").rowsBetween(-baseline_days, -1)
+    stats = daily.select(
+        "*", F.count(F.lit(1)).over(before).alias("history_days"),
+        F.avg("rows").over(before).alias("baseline_rows"), F.stddev_samp("rows").over(before).alias("sd_rows"),
+        F.avg("reject_rate").over(before).alias("baseline_reject_rate"),
+        F.stddev_samp("reject_rate").over(before).alias("sd_reject"))
+
+    def z(value: str, mean: str, sd: str) -> F.Column:
+        return F.when(F.col(sd) > 0, (F.col(value) - F.col(mean)) / F.col(sd))
+
+    ready = F.col("history_days") >= min_history
+    out = stats.select("table_name", "landing_date", "rows", "rejects", "reject_rate", "history_days",
+                       "baseline_rows", "baseline_reject_rate",
+                       z("rows", "baseline_rows", "sd_rows").alias("rows_z"),
+                       z("reject_rate", "baseline_reject_rate", "sd_reject").alias("reject_z"))
+    return out.select("*", F.coalesce(ready & (F.abs("rows_z") > threshold), F.lit(False)).alias("volume_anomaly"),
+                      F.coalesce(ready & (F.col("reject_z") > threshold), F.lit(False)).alias("reject_anomaly"))

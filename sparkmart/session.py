@@ -8,7 +8,6 @@ own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -131,5 +130,9 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(hpath, True).close()
