@@ -16,11 +16,11 @@ SUMMARY_COLUMNS = ("validation_type", "total_checks", "passed_checks", "failed_c
 def _bucket_counts(df: DataFrame, status: str, passed: str, failed: str, errored: Sequence[str] | None,
                    ts: str, validation_type: str) -> DataFrame:
     """Per UTC day of ``ts``: all rows, and rows whose status is exactly
-    ``passed``, ``failed``, or (``errored`` None) any other value, or one of
-    ``errored``."""
+    ``passed``, ``failed``, or (``errored`` None) any other non-NULL value, or
+    one of ``errored``."""
     s = F.col(status)
     if errored is None:
-        err = F.count_if(s.isNull() | ~s.isin(passed, failed))
+        err = F.count_if(s.isNotNull() & ~s.isin(passed, failed))
     else:
         err = F.count_if(s.isin(list(errored)))
     return (df.groupBy(F.to_date(ts).alias("day")).agg(
