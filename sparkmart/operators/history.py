@@ -107,13 +107,16 @@ def replay_dimension_history(spark: SparkSession, stg: DataFrame, runs: list, ke
     tie = ["landed_at", "email", "first_name", "last_name", "region", "full_name"]
     rest = [c for c in payload if c not in tie and c != "signup_date"]
     rows = stg.withColumn("landing_date", F.to_date("landed_at")).join(run_df, "landing_date")
-    dated = (rows.where(F.col("signup_date").isNotNull()).groupBy(key, "run_no")
-             .agg(F.max(F.struct(F.col("signup_date").cast("timestamp_ntz").alias("k"),
-                                 *[F.col(c) for c in tie], F.col("signup_date"), *[F.col(c) for c in rest]))
-                  .alias("N")))
-    undated = (rows.where(F.col("signup_date").isNull()).groupBy(key, "run_no")
-               .agg(F.max(F.struct(*[F.col(c) for c in tie], *[F.col(c) for c in rest])).alias("U")))
-    day_rows = dated.join(undated, [key, "run_no"], "full")
+    # One aggregate gives both bests of a key's landing day; it is checkpointed
+    # because the crossings below read it again.
+    has_date = F.col("signup_date").isNotNull()
+    day_rows = rows.groupBy(key, "run_no").agg(
+        F.max(F.when(has_date, F.struct(F.col("signup_date").cast("timestamp_ntz").alias("k"),
+                                        *[F.col(c) for c in tie], F.col("signup_date"),
+                                        *[F.col(c) for c in rest]))).alias("N"),
+        F.max(F.when(~has_date, F.struct(*[F.col(c) for c in tie], *[F.col(c) for c in rest]))).alias("U"),
+    ).checkpoint()
+    dated = day_rows.where(F.col("N").isNotNull())
     # Crossing events: the first runs with as_of >= and > each signup date.
     s = F.col("N.signup_date")
     crossings = None
@@ -125,8 +128,8 @@ def replay_dimension_history(spark: SparkSession, stg: DataFrame, runs: list, ke
              .join(cal, "day").where(F.col("next_run") > F.col("from_run"))
              .select(key, F.col("next_run").alias("run_no")))
         crossings = c if crossings is None else crossings.unionByName(c)
-    n_type = dated.schema["N"].dataType
-    u_type = undated.schema["U"].dataType
+    n_type = day_rows.schema["N"].dataType
+    u_type = day_rows.schema["U"].dataType
     events = day_rows.unionByName(crossings.select(key, "run_no", F.lit(None).cast(n_type).alias("N"),
                                                    F.lit(None).cast(u_type).alias("U")))
     upto = Window.partitionBy(key).orderBy("run_no").rangeBetween(Window.unboundedPreceding, 0)

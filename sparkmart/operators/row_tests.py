@@ -42,27 +42,23 @@ class RowTest:
 def row_test_suite(tables: dict[str, DataFrame], tests: Sequence[RowTest]) -> DataFrame:
     """Failure counts of bound not_null and unique tests, one row per test.
 
-    All not_null tests of a table share one aggregate pass; each unique test
-    is one grouped aggregate (partial counts combine map-side)."""
-    parts = []
+    A table's tests share one pass: rows are grouped by the column of its
+    unique test (partial counts combine map-side) and every count is derived
+    from those per-value partial rows. A table may have one unique test."""
+    from sparkmart.operators.checks import Check, metric_values
     by_table: dict[str, list[RowTest]] = {}
     for t in tests:
+        if t.test not in ("not_null", "unique"):
+            raise ValueError(f"unknown test {t.test!r}")
         by_table.setdefault(t.table, []).append(t)
+    parts = []
     for table, bound in by_table.items():
-        df = tables[table]
-        nn = [t for t in bound if t.test == "not_null"]
-        if nn:
-            counts = df.agg(*[F.count_if(F.col(t.column).isNull()).alias(f"c{i}") for i, t in enumerate(nn)])
-            rows = F.array(*[F.struct(F.lit(t.column).alias("column_name"), F.lit(t.test).alias("test_name"),
-                                      F.col(f"c{i}").alias("failures")) for i, t in enumerate(nn)])
-            parts.append(counts.select(F.lit(table).alias("table_name"), F.inline(rows)))
-        for t in bound:
-            if t.test == "unique":
-                fails = unique_failures(df, t.column).agg(F.count(F.lit(1)).alias("failures"))
-                parts.append(fails.select(F.lit(table).alias("table_name"), F.lit(t.column).alias("column_name"),
-                                          F.lit("unique").alias("test_name"), "failures"))
-            elif t.test != "not_null":
-                raise ValueError(f"unknown test {t.test!r}")
+        checks = [Check(t.test, "missing_count" if t.test == "not_null" else "duplicate_count", t.column)
+                  for t in bound]
+        values = metric_values(tables[table], checks, None)
+        rows = F.array(*[F.struct(F.lit(t.column).alias("column_name"), F.lit(t.test).alias("test_name"),
+                                  F.col(f"m{i}").alias("failures")) for i, t in enumerate(bound)])
+        parts.append(values.select(F.lit(table).alias("table_name"), F.inline(rows)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -115,16 +115,15 @@ def invalid_status_values(spark: SparkSession, root: str, as_of: dt.datetime = D
 def orphan_transactions(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Fact rows whose customer id is NULL or unknown to the dimension.
 
-    The anti join is left to AQE: it broadcasts the dimension's ids when
-    their measured size is small and otherwise splits the skewed fact
-    partitions of the sort-merge join."""
+    One left join against the dimension's ids (a NULL id never matches); AQE
+    broadcasts the ids when their measured size is small and otherwise splits
+    the skewed fact partitions of the sort-merge join."""
     fact = transactions_fact(spark, root, as_of)
-    dim_ids = customer_dimension(spark, root, as_of).select("customer_id")
-    missing = fact.where(F.col("customer_id").isNull()).withColumn("reason", F.lit("missing_customer_id"))
-    unknown = (fact.where(F.col("customer_id").isNotNull()).join(dim_ids, "customer_id", "left_anti")
-               .withColumn("reason", F.lit("unknown_customer")))
-    cols = ["transaction_id", "customer_id", "amount", "transaction_date", "status", "reason"]
-    return missing.select(*cols).unionByName(unknown.select(*cols))
+    dim_ids = customer_dimension(spark, root, as_of).select("customer_id", F.lit(True).alias("_known"))
+    return (fact.join(dim_ids, "customer_id", "left").where(F.col("_known").isNull())
+            .select("transaction_id", "customer_id", "amount", "transaction_date", "status",
+                    F.when(F.col("customer_id").isNull(), "missing_customer_id").otherwise("unknown_customer")
+                    .alias("reason")))
 
 
 def raw_column_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -154,36 +153,40 @@ def raw_column_profile(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def _repeats(df: DataFrame) -> DataFrame:
-    """Per load: rows minus distinct whole rows."""
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("load_id").agg(F.sum(F.col("n") - 1).alias("repeated")))
+def _per_load(df: DataFrame, counts: dict) -> DataFrame:
+    """Per load, from one pass grouped by whole rows: rows, repeated rows and
+    the conditional ``counts`` (each a condition on the row's columns)."""
+    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    aggs = [F.sum("_n").alias("rows"), F.sum(F.col("_n") - 1).alias("repeated"),
+            F.min(F.to_date("landed_at")).alias("day")]
+    aggs += [F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).alias(name) for name, cond in counts.items()]
+    return whole.groupBy("load_id").agg(*aggs)
 
 
 def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per landing batch: rows landed in each table and rows staging will
-    reject or merge."""
-    cust = tables.raw_customers(spark, root)
-    txn = tables.raw_transactions(spark, root)
-    c = cust.groupBy("load_id").agg(
-        F.min(F.to_date("landed_at")).alias("c_day"), F.count(F.lit(1)).alias("customer_rows"),
-        F.count_if(C.parse_id("customer_id").isNull()).alias("null_customer_ids"))
-    t = txn.groupBy("load_id").agg(
-        F.min(F.to_date("landed_at")).alias("t_day"), F.count(F.lit(1)).alias("transaction_rows"),
-        F.count_if(C.parse_id("transaction_id").isNull()).alias("null_transaction_ids"),
-        F.count_if(F.col("amount").isNotNull() & C.parse_amount("amount").isNull()).alias("bad_amounts"),
-        F.count_if(F.col("transaction_date").isNotNull()
-                   & C.parse_date_strict("transaction_date").isNull()).alias("bad_dates"))
-    rep = _repeats(cust).unionByName(_repeats(txn)).groupBy("load_id").agg(
-        F.sum("repeated").cast("bigint").alias("repeated_rows"))
-    out = c.join(t, "load_id", "full").join(rep, "load_id", "left")
+    reject or merge. Each table is read once and grouped by whole rows, so
+    repeats and reject counts come from the same pass."""
+    cust = _per_load(tables.raw_customers(spark, root),
+                     {"null_customer_ids": C.parse_id("customer_id").isNull()})
+    txn = _per_load(tables.raw_transactions(spark, root), {
+        "null_transaction_ids": C.parse_id("transaction_id").isNull(),
+        "bad_amounts": F.col("amount").isNotNull() & C.parse_amount("amount").isNull(),
+        "bad_dates": F.col("transaction_date").isNotNull() & C.parse_date_strict("transaction_date").isNull()})
+    c = cust.select("load_id", F.col("day").alias("c_day"), F.col("rows").alias("customer_rows"),
+                    F.col("repeated").alias("c_rep"), "null_customer_ids")
+    t = txn.select("load_id", F.col("day").alias("t_day"), F.col("rows").alias("transaction_rows"),
+                   F.col("repeated").alias("t_rep"), "null_transaction_ids", "bad_amounts", "bad_dates")
+    out = c.join(t, "load_id", "full")
 
     def z(name: str) -> F.Column:
-        return F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)
+        return F.coalesce(F.col(name), F.lit(0)).cast("bigint")
 
     return out.select("load_id", F.least("c_day", "t_day").alias("landing_date"),
-                      z("customer_rows"), z("transaction_rows"), z("repeated_rows"), z("null_transaction_ids"),
-                      z("bad_amounts"), z("bad_dates"), z("null_customer_ids"))
+                      z("customer_rows").alias("customer_rows"), z("transaction_rows").alias("transaction_rows"),
+                      (z("c_rep") + z("t_rep")).alias("repeated_rows"),
+                      z("null_transaction_ids").alias("null_transaction_ids"), z("bad_amounts").alias("bad_amounts"),
+                      z("bad_dates").alias("bad_dates"), z("null_customer_ids").alias("null_customer_ids"))
 
 
 def duplicate_raw_ids(spark: SparkSession, root: str) -> DataFrame:
