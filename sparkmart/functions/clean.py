@@ -103,9 +103,15 @@ def success_flag(c: Column | str, values: Iterable[str] = SUCCESS_STATUSES) -> C
     return F.coalesce(normalize_status(c).isin(list(values)), F.lit(False))
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A naive UTC wall-clock instant as a ``timestamp_ntz`` literal, built
+    from text so the session time zone never shifts it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def ingestion_stamp(as_of: dt.datetime) -> Column:
     """One UTC timestamp shared by every row of a run."""
-    return F.lit(as_of).cast("timestamp_ntz")
+    return ntz_literal(as_of)
 
 
 def surrogate_key(c: Column | str) -> Column:

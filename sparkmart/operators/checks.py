@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.config import FRESHNESS_LIMIT_SECONDS, VALID_STATUSES
+from sparkmart.functions.clean import ntz_literal
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ FACT_CHECKS = (
 def freshness_seconds(max_date: F.Column, as_of: dt.datetime) -> F.Column:
     """Seconds from midnight of ``max_date`` to ``as_of``; negative when the
     date lies ahead, NULL without a date."""
-    return F.timestamp_diff("SECOND", max_date.cast("timestamp_ntz"), F.lit(as_of).cast("timestamp_ntz"))
+    return F.timestamp_diff("SECOND", max_date.cast("timestamp_ntz"), ntz_literal(as_of))
 
 
 def metric_values(df: DataFrame, checks: Sequence[Check], as_of: dt.datetime,

@@ -14,12 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkmart.session import checkpointed
+
 
 def connected_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
     """``(left, component)`` for every left node of ``edges``; the component is
     the least left node reachable through shared right nodes."""
     links = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct()
-    links = links.checkpoint()
+    links = checkpointed(links)
     labels = links.select(left).distinct().withColumn("label", F.col(left))
     for _ in range(max_rounds):
         right_label = (links.join(labels, left).groupBy(right).agg(F.min("label").alias("rlabel")))
@@ -27,7 +29,7 @@ def connected_components(edges: DataFrame, left: str, right: str, max_rounds: in
         updated = (labels.join(proposed, left, "left")
                    .select(left, F.least("label", F.coalesce("new_label", "label")).alias("label"),
                            (F.coalesce(F.col("new_label"), F.col("label")) < F.col("label")).alias("moved")))
-        updated = updated.checkpoint()
+        updated = checkpointed(updated)
         changed = updated.where("moved").limit(1).count()
         labels = updated.select(left, "label")
         if changed == 0:

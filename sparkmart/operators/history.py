@@ -18,6 +18,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkmart.functions.clean import ntz_literal
+from sparkmart.session import checkpointed, path_exists
+from sparkmart.sources.storage import materialize_table
+
 SCD_COLUMNS = ("ingestion_ts", "scd_id", "updated_at", "valid_from", "valid_to")
 
 
@@ -38,7 +42,7 @@ def open_versions(src: DataFrame, keys: Sequence[str], as_of: Column) -> DataFra
 
 def snapshot_initial(src: DataFrame, keys: Sequence[str], as_of: dt.datetime) -> DataFrame:
     """One open version per source row."""
-    return open_versions(src, keys, F.lit(as_of).cast("timestamp_ntz"))
+    return open_versions(src, keys, ntz_literal(as_of))
 
 
 def _differs(cols: Sequence[str], left: str = "s", right: str = "o") -> Column:
@@ -63,7 +67,7 @@ def snapshot_apply(history: DataFrame, src: DataFrame, keys: Sequence[str], chec
                    as_of: dt.datetime) -> DataFrame:
     """The history after one run at ``as_of``: changed versions closed, new
     and changed keys opened, everything else as it was."""
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = ntz_literal(as_of)
     labels = snapshot_changes(history, src, keys, check_cols)
     moved = labels.where(F.col("change") == "changed").select(*keys, F.lit(True).alias("_close"))
     closed = (history.join(moved, list(keys), "left")
@@ -115,7 +119,8 @@ def replay_dimension_history(spark: SparkSession, stg: DataFrame, runs: list, ke
                                         *[F.col(c) for c in tie], F.col("signup_date"),
                                         *[F.col(c) for c in rest]))).alias("N"),
         F.max(F.when(~has_date, F.struct(*[F.col(c) for c in tie], *[F.col(c) for c in rest]))).alias("U"),
-    ).checkpoint()
+    )
+    day_rows = checkpointed(day_rows)
     dated = day_rows.where(F.col("N").isNotNull())
     # Crossing events: the first runs with as_of >= and > each signup date.
     s = F.col("N.signup_date")
@@ -160,8 +165,6 @@ def snapshot_run(spark: SparkSession, src: DataFrame, target: str, keys: Sequenc
     runs apply ``snapshot_apply`` and replace the stored history. Runs are
     logged in ``<target>_runs`` by ``as_of``; a logged run is skipped (replay
     is a no-op) and ``as_of`` must increase from run to run."""
-    from sparkmart.session import path_exists
-    from sparkmart.sources.storage import materialize_table
     log_path = target.rstrip("/") + "_runs"
     log_schema = "as_of timestamp_ntz, versions bigint"
     if path_exists(spark, log_path):

@@ -170,7 +170,7 @@ def scan_duration_stats(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.size(F.try_variant_get("doc", "$.checks", "array<variant>")), F.lit(0)).alias("checks"),
         (is_text & start_text.rlike(offset) & end_text.rlike(offset)).alias("ok"))
     scans = scans.where(F.col("ok") & F.col("start").isNotNull() & F.col("end").isNotNull())
-    seconds = (F.unix_micros(F.col("end").cast("timestamp")) - F.unix_micros(F.col("start").cast("timestamp"))) / 1e6
+    seconds = F.timestamp_diff("MICROSECOND", F.col("start"), F.col("end")) / 1e6
     return scans.groupBy(F.to_date("start").alias("day")).agg(
         F.count(F.lit(1)).alias("scans"), F.sum(F.greatest("checks", F.lit(0))).cast("bigint").alias("checks"),
         F.avg(seconds).alias("avg_seconds"), F.max(seconds).alias("max_seconds"))

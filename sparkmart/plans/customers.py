@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.config import DEFAULT_AS_OF
+from sparkmart.functions.clean import ntz_literal
 from sparkmart.operators.graph import connected_components
 from sparkmart.plans import models as M
 from sparkmart.sources import tables
@@ -54,7 +55,7 @@ def customer_change_report(spark: SparkSession, root: str, t1: dt.datetime = CHA
     """Each current customer labelled new, changed or unchanged against the
     dimension built from rows landed before ``t1``."""
     raw = tables.raw_customers(spark, root)
-    old = M.dim_customers(M.stage_customers(raw.where(F.col("landed_at") < F.lit(t1)), t1), t1)
+    old = M.dim_customers(M.stage_customers(raw.where(F.col("landed_at") < ntz_literal(t1)), t1), t1)
     new = M.dim_customers(M.stage_customers(raw, t2), t2)
     o = old.select("customer_id", *[F.col(c).alias(f"old_{c}") for c in M.TRACKED_COLUMNS],
                    F.lit(True).alias("in_old"))

@@ -8,7 +8,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmart.session import checkpointed
+
 from sparkmart.config import DEFAULT_AS_OF
+from sparkmart.functions.clean import ntz_literal
 from sparkmart.operators.history import replay_dimension_history
 from sparkmart.operators.versions import landing_runs
 from sparkmart.plans import models as M
@@ -34,13 +37,13 @@ def customer_history(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_customer_history(spark: SparkSession, root: str) -> DataFrame:
     """Type-2 customer history: a version closes and reopens when first or
     last name, email or region changes."""
-    return customer_history(spark, root).checkpoint()
+    return checkpointed(customer_history(spark, root))
 
 
 def customers_as_of_time(spark: SparkSession, root: str, t: dt.datetime = POINT_IN_TIME) -> DataFrame:
     """The customer dimension as it stood at instant ``t``."""
     h = customer_history(spark, root)
-    ts = F.lit(t).cast("timestamp_ntz")
+    ts = ntz_literal(t)
     current = (F.col("valid_from") <= ts) & (F.col("valid_to").isNull() | (ts < F.col("valid_to")))
     return h.where(current).select("customer_id", "first_name", "last_name", "email", "region", "signup_date",
                                    "valid_from", "valid_to")

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkmart.session import checkpointed
+
 from sparkmart.config import FRESHNESS_LIMIT_SECONDS, LATE_DATA_LOOKBACK_DAYS
 from sparkmart.operators.incremental import replay_final_table
 from sparkmart.operators.versions import explode_validity, key_versions, landing_runs
@@ -17,7 +19,7 @@ def transaction_versions(spark: SparkSession, root: str):
     """Landing runs (collected: one per landing day) and the staged version
     of each cleaned transaction id per landing day."""
     raw = tables.raw_transactions(spark, root)
-    runs_df = landing_runs(raw).checkpoint()
+    runs_df = checkpointed(landing_runs(raw))
     runs = [tuple(r) for r in runs_df.orderBy("run_no").collect()]
     cleaned = clean_transactions(raw).drop("ingestion_ts")
     versions = key_versions(cleaned, "transaction_id", list(STAGE_TRANSACTION_ORDER), runs_df)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.config import DEFAULT_AS_OF
+from sparkmart.functions.clean import ntz_literal
 from sparkmart.operators.history import snapshot_run
 from sparkmart.operators.incremental import load_run
 from sparkmart.operators.reports import daily_summary
@@ -93,7 +94,7 @@ def refresh_warehouse(spark: SparkSession, root: str, as_of: dt.datetime = DEFAU
 
     def audit():
         scan_rows = spark.read.parquet(run.path("scan"))
-        ts = F.lit(as_of).cast("timestamp_ntz")
+        ts = ntz_literal(as_of)
         checks = scan_rows.select(
             F.lit(f"refresh_{as_of:%Y%m%d_%H%M%S}").alias("scan_id"),
             F.row_number().over(Window.orderBy("table_name", "check_name")).cast("int").alias("item_index"),

@@ -136,3 +136,10 @@ def touch(spark: SparkSession, path: str) -> None:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.create(hpath, True).close()
+
+
+def checkpointed(df):
+    """``df`` checkpointed to the session's checkpoint folder (lineage cut,
+    recomputable after a lost executor)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

@@ -169,14 +169,20 @@ def landing_metrics(spark: SparkSession, root: str, target: str | None = None, c
     target = target or fresh_path(spark, "stream_landing_metrics")
     checkpoint = checkpoint or _checkpoint(spark, "landing_metrics")
     stream = table_stream(spark, root, "raw_transactions", RAW_TRANSACTIONS_SCHEMA, max_files)
-    events = stream.withColumn("event_ts", F.col("landed_at").cast("timestamp")).withWatermark("event_ts", late_delay)
+    tz = spark.conf.get("spark.sql.session.timeZone")
+    # landed_at is UTC wall-clock; as an instant it is that clock read in UTC.
+    instant = F.convert_timezone(F.lit("UTC"), F.lit(tz), F.col("landed_at")).cast("timestamp")
+    events = stream.withColumn("event_ts", instant).withWatermark("event_ts", late_delay)
     agg = events.groupBy(F.window("event_ts", "1 day").alias("w")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("amount").isNotNull() & C.parse_amount("amount").isNull()).alias("bad_amounts"),
         F.count_if(C.parse_id("transaction_id").isNull()).alias("null_ids"),
         F.count_if(C.normalize_status("status").isin(list(SUCCESS_STATUSES))).alias("successful"))
-    out = agg.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                     F.col("w.end").cast("timestamp_ntz").alias("window_end"), "rows", "bad_amounts", "null_ids",
+    def wall(c: str) -> F.Column:
+        return F.convert_timezone(F.lit(tz), F.lit("UTC"), F.col(c).cast("timestamp_ntz"))
+
+    out = agg.select(wall("w.start").alias("window_start"), wall("w.end").alias("window_end"), "rows",
+                     "bad_amounts", "null_ids",
                      "successful")
     run_to_end(out.writeStream.outputMode("update").foreachBatch(_metrics_batch(spark, target)), checkpoint)
     return spark.read.schema(METRICS_SCHEMA).parquet(target)
