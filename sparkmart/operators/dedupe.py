@@ -56,3 +56,17 @@ def latest_with_fallback(df: DataFrame, keys: Sequence[str], order: Column | str
     later one), then by ``tiebreak``."""
     primary = F.coalesce(_as_col(order).cast("timestamp_ntz"), fallback)
     return latest_per_key(df, keys, [primary, *tiebreak], null_keys=null_keys)
+
+
+def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows whose keys are all present."""
+    cond = None
+    for k in keys:
+        c = F.col(k).isNotNull()
+        cond = c if cond is None else (cond & c)
+    return df.where(cond)
+
+
+def project_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Pick, order and rename columns: ``{source: target}`` in output order."""
+    return df.select(*[F.col(a).alias(b) for a, b in mapping.items()])

@@ -102,3 +102,37 @@ def run_step_lines(steps: DataFrame) -> DataFrame:
     return steps.groupBy("run_id").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("started_at", line.alias("line")))),
                                  lambda x: x["line"]), "\n").alias("step_lines"))
+
+
+def run_summary(run_results: DataFrame, as_of, ts: str = "run_timestamp") -> DataFrame:
+    """Build results since midnight of ``as_of``: total, ``success`` passed,
+    ``error`` failed, any other status errored; zeros on an empty day."""
+    from sparkmart.functions.clean import ntz_literal
+    day = F.to_date(ntz_literal(as_of)).cast("timestamp_ntz")
+    today = run_results.where(F.col(ts) >= day)
+    s = F.col("status")
+    return today.agg(F.count(F.lit(1)).alias("total_checks"), F.count_if(s == "success").alias("passed_checks"),
+                     F.count_if(s == "error").alias("failed_checks"),
+                     F.count_if(s.isNotNull() & ~s.isin("success", "error")).alias("error_checks"))
+
+
+def scan_summary(check_results: DataFrame, as_of, labels: Sequence[str] = ("PASSED", "FAILED", "ERROR"),
+                 ts: str = "scan_timestamp") -> DataFrame:
+    """Scan checks since midnight of ``as_of``: total, passed, failed and
+    errored by ``labels``; warnings count only in the total."""
+    from sparkmart.functions.clean import ntz_literal
+    day = F.to_date(ntz_literal(as_of)).cast("timestamp_ntz")
+    today = check_results.where(F.col(ts) >= day)
+    s = F.col("check_status")
+    passed, failed, errored = labels
+    return today.agg(F.count(F.lit(1)).alias("total_checks"), F.count_if(s == passed).alias("passed_checks"),
+                     F.count_if(s == failed).alias("failed_checks"), F.count_if(s == errored).alias("error_checks"))
+
+
+def validation_summary(run_results: DataFrame, check_results: DataFrame, as_of) -> DataFrame:
+    """Today's build and scan summaries as two rows stamped ``as_of``."""
+    from sparkmart.functions.clean import ntz_literal
+    stamp = ntz_literal(as_of).alias("validation_timestamp")
+    build = run_summary(run_results, as_of).select(F.lit("build").alias("validation_type"), "*", stamp)
+    scan = scan_summary(check_results, as_of).select(F.lit("scan").alias("validation_type"), "*", stamp)
+    return build.unionByName(scan)
