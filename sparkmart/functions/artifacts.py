@@ -90,3 +90,8 @@ def map_outcome(c: Column) -> Column:
 def split_identity_part(identity: Column, index: int) -> Column:
     """0-based part ``index`` of an identity split on '-', NULL when missing."""
     return F.get(F.split(identity, "-", -1), index)
+
+
+def scan_id(ts: Column, prefix: str = "scan_") -> Column:
+    """Tag for a scan's rows: ``prefix`` and its time to the second."""
+    return F.concat(F.lit(prefix), F.date_format(ts, "yyyyMMdd_HHmmss"))

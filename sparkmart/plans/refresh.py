@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.config import DEFAULT_AS_OF
+from sparkmart.functions.artifacts import scan_id
 from sparkmart.functions.clean import ntz_literal
 from sparkmart.operators.history import snapshot_run
 from sparkmart.operators.incremental import load_run
@@ -96,7 +97,7 @@ def refresh_warehouse(spark: SparkSession, root: str, as_of: dt.datetime = DEFAU
         scan_rows = spark.read.parquet(run.path("scan"))
         ts = ntz_literal(as_of)
         checks = scan_rows.select(
-            F.lit(f"refresh_{as_of:%Y%m%d_%H%M%S}").alias("scan_id"),
+            scan_id(ts, "refresh_").alias("scan_id"),
             F.row_number().over(Window.orderBy("table_name", "check_name")).cast("int").alias("item_index"),
             F.lit("refresh").alias("source"), ts.alias("scan_start_timestamp"), ts.alias("scan_end_timestamp"),
             "table_name", "check_name", "check_type", F.col("status").alias("check_status"),

@@ -88,3 +88,13 @@ def test_job_output_columns(spark, small):
                           "ingestion_ts"]
     assert df.groupBy("transaction_id").count().where(F.col("count") > 1).count() == 0
     assert df.where(F.col("amount") == Decimal("0.001")).count() == 0
+
+
+def test_watermark_cap_ignores_future_rows(spark, scratch):
+    from sparkmart.operators.incremental import late_data_filter
+    target = rows(spark, [(1, dt.date(2023, 6, 7), 1), (2, dt.date(2099, 1, 1), 2)])
+    batch = rows(spark, [(3, dt.date(2023, 6, 7), 3)])
+    assert late_data_filter(batch, target, "d").count() == 0
+    from sparkmart.operators.incremental import high_watermark
+    capped = batch.where(F.col("d") >= high_watermark(target, "d", cap=dt.date(2023, 6, 8)))
+    assert capped.count() == 1
