@@ -1,4 +1,4 @@
-"""Audit jobs: ingest build and scan results, summarise them, and judge runs."""
+"""Audit jobs: ingest build and scan results, summarise them, and give runs a verdict."""
 
 from __future__ import annotations
 
