@@ -17,21 +17,28 @@ from pyspark.sql import functions as F
 from sparkmart.session import checkpointed
 
 
-def connected_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, left: str, right: str, max_rounds: int = 1000) -> DataFrame:
     """``(left, component)`` for every left node of ``edges``; the component is
-    the least left node reachable through shared right nodes."""
-    links = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct()
-    links = checkpointed(links)
+    the least left node reachable through shared right nodes.
+
+    Each round hooks every id to the least label among its values' ids, then
+    jumps each label to its own label's label, so a long chain of links
+    settles in a logarithmic number of rounds rather than one per link. The
+    loop stops when no label moves; ``max_rounds`` only guards against a bug."""
+    links = checkpointed(edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull())
+                         .distinct())
     labels = links.select(left).distinct().withColumn("label", F.col(left))
     for _ in range(max_rounds):
-        right_label = (links.join(labels, left).groupBy(right).agg(F.min("label").alias("rlabel")))
-        proposed = (links.join(right_label, right).groupBy(left).agg(F.min("rlabel").alias("new_label")))
-        updated = (labels.join(proposed, left, "left")
-                   .select(left, F.least("label", F.coalesce("new_label", "label")).alias("label"),
-                           (F.coalesce(F.col("new_label"), F.col("label")) < F.col("label")).alias("moved")))
-        updated = checkpointed(updated)
-        changed = updated.where("moved").limit(1).count()
-        labels = updated.select(left, "label")
-        if changed == 0:
+        right_label = links.join(labels, left).groupBy(right).agg(F.min("label").alias("rlabel"))
+        proposed = links.join(right_label, right).groupBy(left).agg(F.min("rlabel").alias("new_label"))
+        hooked = (labels.join(proposed, left, "left")
+                  .select(left, F.least("label", F.coalesce("new_label", "label")).alias("label"),
+                          F.col("label").alias("old")))
+        reps = hooked.select(F.col(left).alias("_rep"), F.col("label").alias("_rep_label"))
+        jumped = (hooked.join(reps, hooked["label"] == reps["_rep"], "left")
+                  .select(left, F.least("label", F.coalesce("_rep_label", "label")).alias("label"), "old"))
+        jumped = checkpointed(jumped.withColumn("moved", F.col("label") < F.col("old")))
+        labels = jumped.select(left, "label")
+        if jumped.where("moved").limit(1).count() == 0:
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"labels did not settle within {max_rounds} rounds")

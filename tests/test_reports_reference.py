@@ -119,3 +119,13 @@ def test_refresh_resumes_after_a_stop(spark, small, scratch):
     assert sorted(again.collect()) == sorted(resumed.collect())
     summaries = spark.read.parquet(f"{scratch}/audit/validation_summary")
     assert summaries.count() == 2
+
+
+def test_long_chain_settles(spark):
+    from sparkmart.operators.graph import connected_components
+    # Made-up links: ids 0..199 chained through shared values, plus a
+    # separate pair.
+    edges = [(i, f"v{i}") for i in range(200)] + [(i + 1, f"v{i}") for i in range(199)] + [(500, "x"), (501, "x")]
+    df = spark.createDataFrame(edges, "id bigint, v string")
+    got = {r.id: r.component for r in connected_components(df, "id", "v").collect()}
+    assert all(got[i] == 0 for i in range(200)) and got[500] == got[501] == 500
