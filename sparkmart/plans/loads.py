@@ -40,17 +40,29 @@ def incremental_load_transactions_fact(spark: SparkSession, root: str,
 
 
 def freshness_history(spark: SparkSession, root: str) -> DataFrame:
-    """The fact freshness check as it stood after each daily landing run."""
+    """The fact freshness check as it stood after each daily landing run.
+
+    A run's latest date is the greatest date among the versions valid at
+    that run. Versions never superseded count from their start run on (a
+    running maximum over the runs); a superseded version can only raise a
+    run's maximum if its date beats that running maximum at its start, so
+    only those few are expanded over the runs they were valid in."""
     runs_df, _, versions = transaction_versions(spark, root)
     open_max = (versions.where(F.col("end").isNull()).groupBy(F.col("start").alias("run_no"))
                 .agg(F.max("transaction_date").alias("open_max")))
-    closed_max = (explode_validity(versions).groupBy(F.col("run").alias("run_no"))
-                  .agg(F.max("transaction_date").alias("closed_max")))
     # One row per landing day: this window's single partition stays small.
     upto = Window.orderBy("run_no").rowsBetween(Window.unboundedPreceding, 0)
-    per_run = (runs_df.join(open_max, "run_no", "left").join(closed_max, "run_no", "left")
-               .withColumn("latest_transaction_date",
-                           F.greatest(F.max("open_max").over(upto), F.col("closed_max"))))
+    running = checkpointed(runs_df.join(open_max, "run_no", "left")
+                           .withColumn("running_max", F.max("open_max").over(upto)))
+    at_start = F.broadcast(running.select(F.col("run_no").alias("start"), "running_max"))
+    contenders = (versions.where(F.col("end").isNotNull()).join(at_start, "start", "left")
+                  .where(F.col("transaction_date").isNotNull()
+                         & (F.col("running_max").isNull() | (F.col("transaction_date") > F.col("running_max"))))
+                  .drop("running_max"))
+    closed_max = (explode_validity(contenders).groupBy(F.col("run").alias("run_no"))
+                  .agg(F.max("transaction_date").alias("closed_max")))
+    per_run = (running.join(closed_max, "run_no", "left")
+               .withColumn("latest_transaction_date", F.greatest("running_max", "closed_max")))
     seconds = F.timestamp_diff("SECOND", F.col("latest_transaction_date").cast("timestamp_ntz"), F.col("as_of"))
     return per_run.select(
         "landing_date", "as_of", "latest_transaction_date", seconds.cast("bigint").alias("freshness_seconds"),
