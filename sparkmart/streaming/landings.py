@@ -9,9 +9,9 @@ session's checkpoint folder, and writes to a stored table:
   ``fact_upsert``, ``scan_ingest``) use ``foreachBatch`` with an idempotent
   merge into the stored table: a batch replayed after a failure finds its rows
   already there and changes nothing, so there is no unbounded state store;
-* ``landing_metrics`` uses a windowed streaming aggregate whose state is kept
-  in the checkpoint and emits each window's running totals, written by window
-  start so a replay overwrites rather than adds.
+* ``landing_metrics`` uses a windowed streaming aggregate whose state (one
+  row per landing day) is kept in the checkpoint; each batch's changed windows
+  are written by window start, so a replay overwrites rather than adds.
 """
 
 from __future__ import annotations
@@ -162,17 +162,21 @@ def _metrics_batch(spark: SparkSession, target: str):
 
 
 def landing_metrics(spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None,
-                    max_files: int | None = None, late_delay: str = "7 days") -> DataFrame:
+                    max_files: int | None = None) -> DataFrame:
     """Per one-day landing window: rows, bad amounts, NULL ids and successes,
-    counted as transactions arrive. Rows are expected in landing order; a row
-    more than ``late_delay`` behind the newest landing would be late."""
+    counted as transactions arrive, in whatever order files arrive.
+
+    No row is ever dropped as late: the streaming state holds one small row
+    per landing day (bounded by the calendar, not by data volume), and each
+    micro-batch's changed windows replace their stored rows, so a replayed
+    batch overwrites instead of adding."""
     target = target or fresh_path(spark, "stream_landing_metrics")
     checkpoint = checkpoint or _checkpoint(spark, "landing_metrics")
     stream = table_stream(spark, root, "raw_transactions", RAW_TRANSACTIONS_SCHEMA, max_files)
     tz = spark.conf.get("spark.sql.session.timeZone")
     # landed_at is UTC wall-clock; as an instant it is that clock read in UTC.
     instant = F.convert_timezone(F.lit("UTC"), F.lit(tz), F.col("landed_at")).cast("timestamp")
-    events = stream.withColumn("event_ts", instant).withWatermark("event_ts", late_delay)
+    events = stream.withColumn("event_ts", instant)
     agg = events.groupBy(F.window("event_ts", "1 day").alias("w")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("amount").isNotNull() & C.parse_amount("amount").isNull()).alias("bad_amounts"),
@@ -280,17 +284,21 @@ def _metrics_batch(spark: SparkSession, target: str):
 
 
 def landing_metrics(spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None,
-                    max_files: int | None = None, late_delay: str = "7 days") -> DataFrame:
+                    max_files: int | None = None) -> DataFrame:
     """Per one-day landing window: rows, bad amounts, NULL ids and successes,
-    counted as transactions arrive. Rows are expected in landing order; a row
-    more than ``late_delay`` behind the newest landing would be late."""
+    counted as transactions arrive, in whatever order files arrive.
+
+    No row is ever dropped as late: the streaming state holds one small row
+    per landing day (bounded by the calendar, not by data volume), and each
+    micro-batch's changed windows replace their stored rows, so a replayed
+    batch overwrites instead of adding."""
     target = target or fresh_path(spark, "stream_landing_metrics")
     checkpoint = checkpoint or _checkpoint(spark, "landing_metrics")
     stream = table_stream(spark, root, "raw_transactions", RAW_TRANSACTIONS_SCHEMA, max_files)
     tz = spark.conf.get("spark.sql.session.timeZone")
     # landed_at is UTC wall-clock; as an instant it is that clock read in UTC.
     instant = F.convert_timezone(F.lit("UTC"), F.lit(tz), F.col("landed_at")).cast("timestamp")
-    events = stream.withColumn("event_ts", instant).withWatermark("event_ts", late_delay)
+    events = stream.withColumn("event_ts", instant)
     agg = events.groupBy(F.window("event_ts", "1 day").alias("w")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("amount").isNotNull() & C.parse_amount("amount").isNull()).alias("bad_amounts"),

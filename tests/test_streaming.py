@@ -60,3 +60,29 @@ def test_landing_metrics_per_day(spark, landing, small):
     raw = spark.read.parquet(f"{small}/raw_transactions.parquet")
     per_day = raw.groupBy(F.date_trunc("day", "landed_at").cast("timestamp_ntz").alias("window_start")).count()
     same(got.select("window_start", F.col("rows").alias("count")), per_day)
+
+
+@pytest.fixture(scope="module")
+def reversed_landing(spark, small, tmp_path_factory):
+    """The landing files with modification times reversed, so the stream
+    reads the latest landings first."""
+    import glob
+    import os
+    root = str(tmp_path_factory.mktemp("reversed"))
+    df = spark.read.parquet(f"{small}/raw_transactions.parquet")
+    df.repartitionByRange(5, "landed_at").write.parquet(f"{root}/raw_transactions.parquet")
+    files = sorted(glob.glob(f"{root}/raw_transactions.parquet/part-*.parquet"))
+    for i, f in enumerate(files):
+        os.utime(f, (1_700_000_000 + (len(files) - i) * 60,) * 2)
+    return root
+
+
+def test_results_do_not_depend_on_arrival_order(spark, reversed_landing, small):
+    raw = spark.read.parquet(f"{small}/raw_transactions.parquet")
+    per_day = raw.groupBy(F.date_trunc("day", "landed_at").cast("timestamp_ntz").alias("window_start")).count()
+    got = S.landing_metrics(spark, reversed_landing, max_files=1)
+    same(got.select("window_start", F.col("rows").alias("count")), per_day)
+    want = warehouse.stage_transactions(spark, small).select(
+        "transaction_id", "customer_id", F.col("amount_clean").alias("amount"), "transaction_date", "status",
+        "is_success", F.col("landed_at").alias("ingestion_ts"))
+    same(S.fact_upsert(spark, reversed_landing, max_files=1), want)
