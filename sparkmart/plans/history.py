@@ -66,3 +66,18 @@ def transactions_with_customer_as_of(spark: SparkSession, root: str,
         F.col("f.transaction_id").alias("transaction_id"), F.col("f.customer_id").alias("customer_id"),
         F.col("f.transaction_date").alias("transaction_date"), F.col("f.amount").alias("amount"),
         F.col("h.region").alias("region"), F.col("h.email").alias("email"), F.col("h.scd_id").alias("scd_id"))
+
+
+def run_daily_snapshots(spark: SparkSession, raw: DataFrame, target: str,
+                        stop_after: int | None = None) -> DataFrame:
+    """Run the stored snapshot once per landing day in order over the
+    dimension's winners at each run, skipping runs already logged, and return
+    the stored history. ``stop_after`` ends after that run number."""
+    from sparkmart.operators.history import snapshot_run
+    for run_no, _, as_of in landing_runs(raw).orderBy("run_no").collect():
+        stg = M.stage_customers(raw.where(F.col("landed_at") < ntz_literal(as_of)), as_of)
+        src = M.current_customers(stg, as_of).select("customer_id", *HISTORY_PAYLOAD)
+        snapshot_run(spark, src, target, ["customer_id"], M.TRACKED_COLUMNS, as_of)
+        if stop_after == run_no:
+            break
+    return spark.read.parquet(target).select(*HISTORY_COLUMNS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sparkmart.session import checkpointed
 
 from sparkmart.config import FRESHNESS_LIMIT_SECONDS, LATE_DATA_LOOKBACK_DAYS
+from sparkmart.functions.clean import ntz_literal
 from sparkmart.operators.incremental import replay_final_table
 from sparkmart.operators.versions import explode_validity, key_versions, landing_runs
 from sparkmart.plans.models import FACT_COLUMNS, STAGE_TRANSACTION_ORDER, clean_transactions
@@ -68,3 +69,25 @@ def freshness_history(spark: SparkSession, root: str) -> DataFrame:
         "landing_date", "as_of", "latest_transaction_date", seconds.cast("bigint").alias("freshness_seconds"),
         F.when(F.coalesce(seconds < FRESHNESS_LIMIT_SECONDS, F.lit(False)), "PASSED").otherwise("FAILED")
         .alias("status"))
+
+
+FACT_STORE_SCHEMA = ("transaction_id bigint, customer_id bigint, amount decimal(18,2), transaction_date date, "
+                     "status string, is_success boolean, ingestion_ts timestamp_ntz, txn_month string")
+
+
+def run_daily_loads(spark: SparkSession, raw: DataFrame, target: str, days: int = LATE_DATA_LOOKBACK_DAYS,
+                    stop_after: int | None = None) -> DataFrame:
+    """Run the stored incremental load once per landing day in order (each
+    run staging the rows landed before its as_of), skipping runs already
+    logged, and return the stored fact. ``stop_after`` ends after that run
+    number, to exercise restarts."""
+    from sparkmart.operators.incremental import load_run
+    from sparkmart.plans.models import fact_transactions, stage_transactions
+    for run_no, _, as_of in landing_runs(raw).orderBy("run_no").collect():
+        staged = fact_transactions(stage_transactions(raw.where(F.col("landed_at") < ntz_literal(as_of)), as_of))
+        load_run(spark, staged, target, as_of.isoformat(), ["transaction_id"], "transaction_date",
+                 FACT_STORE_SCHEMA, days=days)
+        if stop_after == run_no:
+            break
+    return (spark.read.schema(FACT_STORE_SCHEMA).option("basePath", target).parquet(target)
+            .select(*FACT_COLUMNS))
