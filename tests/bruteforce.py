@@ -108,8 +108,20 @@ def incremental_runs(raw: pd.DataFrame, days: int = 1) -> dict:
     return target
 
 
+PREFIX = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?", re.S)
+
+
+def clean_date_prefix(s):
+    t = trim(s)
+    if t is None or not PREFIX.fullmatch(t):
+        return None
+    try:
+        return dt.date.fromisoformat(t[:10])
+    except ValueError:
+        return None
+
+
 def cleaned_customers(raw: pd.DataFrame) -> list[dict]:
-    prefix = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?", re.S)
     out = []
     for r in raw.itertuples(index=False):
         name = trim(r.name)
@@ -119,13 +131,7 @@ def cleaned_customers(raw: pd.DataFrame) -> list[dict]:
         email = None if email in (None, "") else email.lower()
         region = trim(r.region)
         region = None if region in (None, "") else region
-        sd = trim(r.signup_date)
-        signup = None
-        if sd is not None and prefix.fullmatch(sd):
-            try:
-                signup = dt.date.fromisoformat(sd[:10])
-            except ValueError:
-                signup = None
+        signup = clean_date_prefix(r.signup_date)
         out.append({"customer_id": clean_id(r.customer_id), "full_name": name, "first_name": first,
                     "last_name": last, "email": email, "region": region, "signup_date": signup,
                     "landed_at": r.landed_at.to_pydatetime()})
