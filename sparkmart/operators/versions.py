@@ -14,7 +14,6 @@ with a very large share of the rows never gathers its rows into one task.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -57,7 +56,3 @@ def explode_validity(versions: DataFrame) -> DataFrame:
     with an ``end``; open-ended versions are left out."""
     closed = versions.where(F.col("end").isNotNull())
     return closed.withColumn("run", F.explode(F.sequence(F.col("start"), F.col("end") - 1)))
-
-
-def date_floor() -> dt.date:
-    return dt.date(1970, 1, 1)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions import clean as C
-from sparkmart.operators.dedupe import latest_per_key, latest_with_fallback
+from sparkmart.operators.dedupe import drop_null_keys, latest_per_key, latest_with_fallback, project_rename
 
 STAGE_TRANSACTION_ORDER = ("landed_at", "transaction_date", "amount_clean", "status",
                            "customer_id", "amount_invalid_raw")
@@ -74,7 +74,7 @@ def current_customers(stg: DataFrame, as_of: dt.datetime) -> DataFrame:
     the latest landing, then the greatest email, first, last name and region.
     """
     return latest_with_fallback(
-        stg.where(F.col("customer_id").isNotNull()), ["customer_id"], "signup_date",
+        drop_null_keys(stg, ["customer_id"]), ["customer_id"], "signup_date",
         C.ingestion_stamp(as_of), list(DIMENSION_TIEBREAK), null_keys="drop")
 
 
@@ -87,5 +87,6 @@ def dim_customers(stg: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 def fact_transactions(stg: DataFrame) -> DataFrame:
     """Fact rows from staged transactions; nothing is filtered."""
-    return stg.select("transaction_id", "customer_id", F.col("amount_clean").alias("amount"),
-                      "transaction_date", "status", "is_success", "ingestion_ts")
+    return project_rename(stg, {"transaction_id": "transaction_id", "customer_id": "customer_id",
+                                "amount_clean": "amount", "transaction_date": "transaction_date",
+                                "status": "status", "is_success": "is_success", "ingestion_ts": "ingestion_ts"})

@@ -53,3 +53,14 @@ def test_row_test_suite_counts(spark):
     got = {(r.column_name, r.test_name): (r.failures, r.status) for r in out.collect()}
     assert got == {("id", "unique"): (1, "FAILED"), ("email", "not_null"): (1, "FAILED")}
     assert out.where(F.col("status") == "PASSED").count() == 0
+
+
+def test_not_null_failures_keep_blanks(spark):
+    df = spark.createDataFrame([("",), (" ",), (None,)], "v string")
+    assert RT.not_null_failures(df, "v").count() == 1
+
+
+def test_published_view(spark):
+    from sparkmart.sources.storage import materialize_view
+    materialize_view(spark.createDataFrame([(1,)], "x int"), "published_rows")
+    assert spark.table("published_rows").count() == 1
