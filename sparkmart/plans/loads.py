@@ -6,14 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkmart.session import checkpointed
-
 from sparkmart.config import FRESHNESS_LIMIT_SECONDS, LATE_DATA_LOOKBACK_DAYS
 from sparkmart.functions.clean import ntz_literal
-from sparkmart.operators.incremental import replay_final_table
+from sparkmart.operators.incremental import month_of, replay_daily_loads
 from sparkmart.operators.versions import explode_validity, key_versions, landing_runs
 from sparkmart.plans.models import FACT_COLUMNS, STAGE_TRANSACTION_ORDER, clean_transactions
+from sparkmart.session import checkpointed, fresh_path
 from sparkmart.sources import tables
+from sparkmart.sources.storage import materialize_table
 
 
 def transaction_versions(spark: SparkSession, root: str):
@@ -28,16 +28,23 @@ def transaction_versions(spark: SparkSession, root: str):
 
 
 def incremental_load_transactions_fact(spark: SparkSession, root: str,
-                                       days: int = LATE_DATA_LOOKBACK_DAYS) -> DataFrame:
+                                       days: int = LATE_DATA_LOOKBACK_DAYS, target: str | None = None) -> DataFrame:
     """The fact after one incremental run per landing day (first run loads
     everything, later runs only rows on or after the watermark, upserting by
     transaction id); ``ingestion_ts`` is the as_of of the run that last wrote
-    the row."""
+    the row.
+
+    The fact is stored by transaction month at ``target`` and the runs'
+    watermarks and loaded row counts beside it in ``<target>_runs``."""
+    target = target or fresh_path(spark, "fact_transactions")
     _, runs, versions = transaction_versions(spark, root)
-    final = replay_final_table(spark, versions, runs, "transaction_id", "transaction_date", days)
-    return final.select(
+    final, run_log = replay_daily_loads(spark, versions, runs, "transaction_id", "transaction_date", days)
+    fact = final.select(
         "transaction_id", "customer_id", F.col("amount_clean").alias("amount"), "transaction_date", "status",
-        "is_success", F.col("as_of").alias("ingestion_ts")).select(*FACT_COLUMNS)
+        "is_success", F.col("as_of").alias("ingestion_ts")).withColumn("txn_month", month_of("transaction_date"))
+    materialize_table(run_log, target.rstrip("/") + "_runs")
+    stored = materialize_table(fact, target, partition_by=["txn_month"])
+    return stored.select(*FACT_COLUMNS)
 
 
 def freshness_history(spark: SparkSession, root: str) -> DataFrame:

@@ -60,3 +60,19 @@ def test_daily_snapshots_resume_and_match_the_replay(spark, scratch):
     cols = list(HISTORY_COLUMNS)
     assert Counter(tuple(r[c] for c in cols) for r in stored.collect()) == Counter(
         tuple(r[c] for c in cols) for r in replayed.collect())
+
+
+def test_run_log_matches_the_stored_runs(spark, scratch):
+    from sparkmart.operators.incremental import replay_daily_loads
+    from sparkmart.operators.versions import key_versions
+    from sparkmart.plans.models import STAGE_TRANSACTION_ORDER, clean_transactions
+    raw = spark.createDataFrame(TXNS, RAW_TRANSACTIONS_SCHEMA)
+    run_daily_loads(spark, raw, scratch)
+    stored = {r.run_key: (r.watermark, r.rows_loaded) for r in spark.read.parquet(scratch + "_runs").collect()}
+    runs_df = landing_runs(raw)
+    runs = [tuple(r) for r in runs_df.orderBy("run_no").collect()]
+    versions = key_versions(clean_transactions(raw).drop("ingestion_ts"), "transaction_id",
+                            list(STAGE_TRANSACTION_ORDER), runs_df)
+    _, log = replay_daily_loads(spark, versions, runs, "transaction_id", "transaction_date")
+    replayed = {r.as_of.isoformat(): (r.watermark, r.rows_loaded) for r in log.collect()}
+    assert replayed == stored
