@@ -14,8 +14,9 @@ from sparkmart.operators.history import replay_dimension_history
 from sparkmart.operators.versions import landing_runs
 from sparkmart.plans import models as M
 from sparkmart.plans.warehouse import transactions_fact
-from sparkmart.session import checkpointed
+from sparkmart.session import fresh_path
 from sparkmart.sources import tables
+from sparkmart.sources.storage import materialize_table
 
 HISTORY_PAYLOAD = ("full_name", "first_name", "last_name", "email", "region", "signup_date")
 HISTORY_COLUMNS = ("customer_id", *HISTORY_PAYLOAD, "ingestion_ts", "scd_id", "updated_at", "valid_from",
@@ -33,10 +34,11 @@ def customer_history(spark: SparkSession, root: str) -> DataFrame:
     return history.select(*HISTORY_COLUMNS)
 
 
-def snapshot_customer_history(spark: SparkSession, root: str) -> DataFrame:
+def snapshot_customer_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Type-2 customer history: a version closes and reopens when first or
-    last name, email or region changes."""
-    return checkpointed(customer_history(spark, root))
+    last name, email or region changes. The history is stored at ``target``."""
+    target = target or fresh_path(spark, "customers_snapshot")
+    return materialize_table(customer_history(spark, root), target)
 
 
 def customers_as_of_time(spark: SparkSession, root: str, t: dt.datetime = POINT_IN_TIME) -> DataFrame:
