@@ -109,3 +109,25 @@ def test_scan_duration_stats(spark, folder):
     got = {r.day: (r.scans, r.checks, round(r.avg_seconds, 6), r.max_seconds)
            for r in audit.scan_duration_stats(spark, folder).collect()}
     assert got == want
+
+
+def desc_then_asc(rows, ts, *asc):
+    def key(r):
+        return (-(r[ts] - dt.datetime(1970, 1, 1)).total_seconds() if r[ts] else float("inf"),
+                *[r[c] for c in asc])
+    return sorted(rows, key=key)
+
+
+def test_ordered_reports(spark, folder):
+    rows = audit.failed_checks(spark, folder).collect()
+    assert rows == desc_then_asc(rows, "scan_timestamp", "scan_id", "item_index")
+    assert all(r.check_name is not None for r in rows)
+    rows = audit.failed_build_steps(spark, folder).collect()
+    assert rows == desc_then_asc(rows, "run_timestamp", "run_id", "item_index")
+    assert all(r.status.lower() in ("error", "fail") for r in rows)
+    history_rows = audit.summary_history(spark, folder).collect()
+    assert history_rows == desc_then_asc(history_rows, "validation_timestamp", "validation_type")
+    latest = audit.latest_summaries(spark, folder).collect()
+    assert [tuple(r) for r in latest] == [
+        (r.validation_type, r.total_checks, r.passed_checks, r.failed_checks, r.validation_timestamp)
+        for r in history_rows[:2]]
