@@ -115,7 +115,10 @@ ORDER = [("ingestion_ts" if c == "landed_at" else "amount" if c == "amount_clean
 
 
 def _upsert_batch(spark: SparkSession, target: str):
-    def resolve(affected: DataFrame, delta: DataFrame) -> DataFrame:
+    def resolve(affected: DataFrame | None, delta: DataFrame) -> DataFrame:
+        # The delta is already one row per key.
+        if affected is None:
+            return delta
         return latest_per_key(affected.unionByName(delta), ["transaction_id"], ORDER)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -237,7 +240,10 @@ def _scan_batch(spark: SparkSession, target: str, tz: str):
         every = json_rows.unionByName(log_rows).unionByName(markers)
         return every.withColumn("scan_day", F.date_format("scan_timestamp", "yyyy-MM-dd"))
 
-    def resolve(affected: DataFrame, delta: DataFrame) -> DataFrame:
+    def resolve(affected: DataFrame | None, delta: DataFrame) -> DataFrame:
+        # The delta is already one row per key.
+        if affected is None:
+            return delta
         return latest_per_key(affected.unionByName(delta), ["transaction_id"], ORDER)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -360,8 +366,8 @@ def _scan_batch(spark: SparkSession, target: str, tz: str):
         allrows = json_rows.unionByName(log_rows).unionByName(mk.select(*json_rows.columns))
         return allrows.withColumn("scan_day", F.lit("all"))
 
-    def resolve(affected: DataFrame, delta: DataFrame) -> DataFrame:
-        every = affected.unionByName(delta.select(*affected.columns))
+    def resolve(affected: DataFrame | None, delta: DataFrame) -> DataFrame:
+        every = delta if affected is None else affected.unionByName(delta.select(*affected.columns))
         # Per scan: a document beats a log, then the least file path wins.
         pick = (every.select("scan_id", "source", "file_path").distinct()
                 .withColumn("rank", F.struct((F.col("source") == "log").alias("is_log"), F.col("file_path")))
