@@ -3,7 +3,7 @@ metrics, one shuffle per dedupe, partial aggregation before joins."""
 
 import pytest
 
-from sparkmart.plans import analytics, audit, quality, warehouse
+from sparkmart.plans import analytics, audit, customers, history, loads, quality, warehouse
 
 
 def final_plan(df):
@@ -38,3 +38,27 @@ def test_scan_reads_only_needed_columns(spark, small):
     assert scans
     columns = scans[0].split("FileScan parquet [")[1].split("]")[0]
     assert sorted(c.split("#")[0] for c in columns.split(",")) == ["customer_id", "email"]
+
+
+LAZY_JOBS = [
+    analytics.daily_revenue, analytics.revenue_by_region_month, analytics.rolling_7d_revenue_by_region,
+    analytics.customer_lifetime_summary, analytics.top_customers_per_region, analytics.monthly_signups_by_region,
+    analytics.status_mix_by_month, analytics.approx_daily_active_customers, analytics.approx_amount_quantiles,
+    analytics.approx_distinct_emails_by_region, analytics.heavy_hitter_customers,
+    quality.source_row_tests, quality.mart_row_tests, quality.future_dated_rows, quality.mart_quality_scan,
+    quality.invalid_status_values, quality.orphan_transactions, quality.raw_column_profile,
+    quality.load_reconciliation, quality.duplicate_raw_ids, quality.late_rows_report,
+    quality.duplicate_resend_report, quality.volume_anomaly_detection,
+    audit.parse_scan_logs, audit.scan_metric_rows, audit.check_pass_rate_trend, audit.flapping_checks,
+    audit.failed_build_steps, audit.model_runtime_trend, audit.model_runtime_percentiles,
+    audit.scan_duration_stats, audit.step_duration_stats, audit.quality_gate, audit.run_digest,
+    customers.customer_signup_conflicts, customers.customer_change_report, history.customers_as_of_time,
+    history.transactions_with_customer_as_of, loads.freshness_history,
+]
+
+
+@pytest.mark.parametrize("job", LAZY_JOBS, ids=lambda j: j.__name__)
+def test_no_pairwise_joins(spark, small, job):
+    plan = final_plan(job(spark, small))
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+        assert node not in plan, (job.__name__, node)
