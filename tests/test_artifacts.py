@@ -118,3 +118,14 @@ def test_daily_summary_buckets(spark):
     assert got[("build", day)] == (5, 2, 1, 1)
     assert got[("scan", day)] == (4, 2, 1, 0)
     assert got[("build", day - dt.timedelta(days=1))] == (1, 0, 1, 0)
+
+
+def test_reingesting_adds_nothing(spark, scratch):
+    from sparkmart.sources.storage import audit_append
+    docs = files(spark, [("r1", "a/run_results.json", T0, json.dumps(BUILD))])
+    rows = R.flatten_run_results(docs)
+    first = audit_append(rows, scratch, ["run_id", "item_index"], T0).count()
+    again = audit_append(rows, scratch, ["run_id", "item_index"], T0 + dt.timedelta(days=1)).count()
+    assert (first, again) == (3, 0)
+    stored = spark.read.parquet(scratch)
+    assert stored.count() == 3 and stored.select("id").distinct().count() == 3
