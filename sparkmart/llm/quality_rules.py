@@ -88,31 +88,36 @@ def base_failed() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
-def features() -> list[Column]:
+def _features() -> list[str]:
     """The transformed statistics ``_x0`` to ``_x3`` as multiples of 1/1024."""
-    words = F.greatest("n_words", F.lit(1))
-    rates = [F.log(F.greatest("word_chars", F.lit(1)) / words),
-             *(F.log1p(100 * F.col(c) / words) for c in ("n_symbols", "n_dup_lines", "n_repeat_words"))]
-    return [F.round(rate * _UNIT).cast("long").alias(f"_x{i}") for i, rate in enumerate(rates)]
+    rates = ["ln(greatest(word_chars, 1) / greatest(n_words, 1))",
+             *(f"log1p(100 * {c} / greatest(n_words, 1))" for c in ("n_symbols", "n_dup_lines", "n_repeat_words"))]
+    return [f"cast(round({rate} * {_UNIT}) as long) as _x{i}" for i, rate in enumerate(rates)]
+
+
+def _less(value: str, products: list[str]) -> str:
+    return " - ".join([value, *products])
 
 
 def _estimates(points: DataFrame) -> DataFrame:
     """Centre ``_m`` and Cholesky factor ``_l`` of the covariance for each
     ``_group`` and ``_start``, and the logarithm of its determinant."""
-    exact = [F.sum(F.col(f"_x{i}").cast("decimal(20,0)")).cast("double").alias(f"_s{i}") for i in range(_N)]
-    exact += [F.sum((F.col(f"_x{i}") * F.col(f"_x{j}")).cast("decimal(20,0)")).cast("double").alias(f"_s{i}{j}")
-              for i, j in _PAIRS]
-    model = points.groupBy("_group", "_start").agg(F.count("*").alias("_n"), *exact)
-    model = model.select("_group", "_start", "_n", *((F.col(f"_s{i}") / F.col("_n")).alias(f"_m{i}") for i in range(_N)),
-                         *(F.col(f"_s{i}{j}") for i, j in _PAIRS))
-    for i, j in _PAIRS:
-        spread = CONSISTENCY * (F.col(f"_s{i}{j}") / F.col("_n") - F.col(f"_m{i}") * F.col(f"_m{j}"))
-        if i == j:
-            spread = F.greatest(spread, F.lit(0.0)) + (USUAL[i] * _UNIT) ** 2 * (1 + 50 / F.col("_n"))
-        rest = spread - sum((F.col(f"_l{i}{k}") * F.col(f"_l{j}{k}") for k in range(j)), F.lit(0.0))
-        model = model.withColumn(f"_l{i}{j}", F.sqrt(rest) if i == j else rest / F.col(f"_l{j}{j}"))
-    return model.select("_group", "_start", sum(F.log(f"_l{i}{i}") for i in range(_N)).alias("_size"),
-                        *(f"_m{i}" for i in range(_N)), *(f"_l{i}{j}" for i, j in _PAIRS))
+    sums = [F.expr(f"cast(sum(cast(_x{i} as decimal(20,0))) as double) as _s{i}") for i in range(_N)]
+    sums += [F.expr(f"cast(sum(cast(_x{i} * _x{j} as decimal(20,0))) as double) as _s{i}{j}") for i, j in _PAIRS]
+    model = points.groupBy("_group", "_start").agg(F.expr("count(*) as _n"), *sums)
+    for column in range(_N):
+        factors = []
+        for i in range(column, _N):
+            spread = f"{CONSISTENCY} * (_s{i}{column} / _n - _s{i} * _s{column} / _n / _n)"
+            if i == column:
+                spread = f"greatest({spread}, 0) + {(USUAL[i] * _UNIT) ** 2} * (1 + 50 / _n)"
+            rest = _less(spread, [f"_l{i}{k} * _l{column}{k}" for k in range(column)])
+            factors.append((i, f"sqrt({rest})" if i == column else f"({rest})"))
+        model = model.selectExpr("*", *(f"{rest} as _l{i}{column}" for i, rest in factors[:1]))
+        model = model.selectExpr("*", *(f"{rest} / _l{column}{column} as _l{i}{column}" for i, rest in factors[1:]))
+    size = " + ".join(f"ln(_l{i}{i})" for i in range(_N))
+    return model.selectExpr("_group", "_start", f"{size} as _size", *(f"_s{i} / _n as _m{i}" for i in range(_N)),
+                            *(f"_l{i}{j}" for i, j in _PAIRS))
 
 
 def _with_distance(points: DataFrame, model: DataFrame) -> DataFrame:
@@ -120,11 +125,10 @@ def _with_distance(points: DataFrame, model: DataFrame) -> DataFrame:
     Mahalanobis distance ``_far``."""
     joined = points.join(model, "_group", "left")
     for i in range(_N):
-        rest = F.col(f"_x{i}") - F.col(f"_m{i}") - sum((F.col(f"_l{i}{k}") * F.col(f"_y{k}") for k in range(i)), F.lit(0.0))
-        joined = joined.withColumn(f"_y{i}", rest / F.col(f"_l{i}{i}"))
-    far = sum(F.col(f"_y{i}") * F.col(f"_y{i}") for i in range(_N))
-    return joined.withColumn("_far", far).drop(*(c for c in model.columns if c not in ("_group", "_start")),
-                                               *(f"_y{i}" for i in range(_N)))
+        rest = _less(f"_x{i} - _m{i}", [f"_l{i}{k} * _y{k}" for k in range(i)])
+        joined = joined.selectExpr("*", f"({rest}) / _l{i}{i} as _y{i}")
+    start = ["_start"] if "_start" in model.columns else []
+    return joined.selectExpr(*(f"`{c}`" for c in points.columns), *start, " + ".join(f"_y{i} * _y{i}" for i in range(_N)) + " as _far")
 
 
 def fit(statistics: DataFrame, groups: tuple[str, ...] = ("lang", "source")) -> DataFrame:
@@ -132,7 +136,7 @@ def fit(statistics: DataFrame, groups: tuple[str, ...] = ("lang", "source")) ->
     ``statistics`` has the group columns and those of ``STATISTICS``; it is read
     in every step and should be stored. Null group values are values of their
     own. The fewer documents a group has, the more variation is usual in it."""
-    points = statistics.where(~base_failed()).select(F.struct(*groups).alias("_group"), *features())
+    points = statistics.where(~base_failed()).select(F.struct(*groups).alias("_group"), *map(F.expr, _features()))
     plain = F.when((F.col("_x1") == 0) & (F.col("_x2") == 0), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
     model = checkpointed(_estimates(points.withColumn("_start", F.explode(plain))))
     for _ in range(STEPS):
@@ -153,10 +157,14 @@ def fit(statistics: DataFrame, groups: tuple[str, ...] = ("lang", "source")) ->
 
 def judge(statistics: DataFrame, model: DataFrame, groups: tuple[str, ...] = ("lang", "source")) -> DataFrame:
     """``statistics`` with ``base_failed``, ``distance`` (null where no estimates
-    exist) and ``kept``: whether base rules and distance let a document pass."""
-    placed = _with_distance(statistics.select("*", F.struct(*groups).alias("_group"), *features()), model)
+    exist) and ``kept``: whether base rules and distance let a document pass.
+
+    ``kept`` is one condition that needs the estimates, so a filter on it runs
+    after the statistics; pushed below them, it would compute them anew for every
+    word."""
+    placed = _with_distance(statistics.select("*", F.struct(*groups).alias("_group"), *map(F.expr, _features())), model)
     return (placed.withColumn("base_failed", base_failed()).withColumn("distance", F.sqrt("_far"))
-            .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("_far") <= CUTOFF, F.lit(True)))
+            .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(F.coalesce(F.col("_far") <= CUTOFF, F.lit(True))))
             .drop("_group", "_far", *(f"_x{i}" for i in range(_N))))
 
 
