@@ -72,6 +72,10 @@ STEPS = 3
 #: normal documents (chi squared, 4 degrees of freedom).
 CUTOFF = 33.4
 
+#: Groups (of 14 numbers each) up to which their estimates are sent to every
+#: task; with more, documents and estimates are joined by a shuffle.
+BROADCAST_GROUPS = 100_000
+
 #: Per feature, variation that is never unusual, as a standard deviation: log of
 #: the mean word length, and logs of 1 + symbols, repeated lines and repeated
 #: words per hundred words.
@@ -162,6 +166,8 @@ def judge(statistics: DataFrame, model: DataFrame, groups: tuple[str, ...] = ("l
     ``kept`` is one condition that needs the estimates, so a filter on it runs
     after the statistics; pushed below them, it would compute them anew for every
     word."""
+    if model.limit(BROADCAST_GROUPS + 1).count() <= BROADCAST_GROUPS:
+        model = F.broadcast(model)
     placed = _with_distance(statistics.select("*", F.struct(*groups).alias("_group"), *map(F.expr, _features())), model)
     return (placed.withColumn("base_failed", base_failed()).withColumn("distance", F.sqrt("_far"))
             .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(F.coalesce(F.col("_far") <= CUTOFF, F.lit(True))))
