@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.clean import ntz_literal
 from sparkmart.session import checkpointed, path_exists
-from sparkmart.sources.storage import materialize_table
+from sparkmart.sources.storage import materialize_table, stored
 
 SCD_COLUMNS = ("ingestion_ts", "scd_id", "updated_at", "valid_from", "valid_to")
 
@@ -172,7 +172,7 @@ def snapshot_run(spark: SparkSession, src: DataFrame, target: str, keys: Sequenc
         last = log.agg(F.max("as_of")).first()[0]
         if last is not None and as_of <= last:
             return {"as_of": as_of, "skipped": True}
-    if path_exists(spark, target):
+    if stored(spark, target):
         history = spark.read.parquet(target)
         new = snapshot_apply(history, src, keys, check_cols, as_of)
     else:

@@ -45,12 +45,16 @@ def ingest_scan_results(spark: SparkSession, root: str, target: str | None = Non
                         as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Append scan checks to the ``check_results`` audit table and scan
     metrics to ``check_metrics`` (next to it), each scan once, and return the
-    check rows."""
+    check rows. Rows from a scan's log stay stored when its document arrives
+    later, but only those of the document are returned."""
     target = target or fresh_path(spark, "check_results")
-    audit_append(check_results(spark, root), target, ["scan_id", "item_index"], as_of)
+    audit_append(check_results(spark, root), target, ["scan_id", "source", "item_index"], as_of)
     metrics = R.flatten_scan_metrics(R.scan_documents(tables.scan_artifacts(spark, root)))
     audit_append(metrics, target.rstrip("/") + "_metrics", ["scan_id", "item_index"], as_of)
-    return spark.read.parquet(target).select(*R.CHECK_RESULT_COLUMNS)
+    stored = spark.read.parquet(target).select(*R.CHECK_RESULT_COLUMNS)
+    documents = stored.where(F.col("source") == "json")
+    logs = stored.where(F.col("source") != "json").join(documents.select("scan_id").distinct(), "scan_id", "left_anti")
+    return documents.unionByName(logs)
 
 
 def parse_scan_logs(spark: SparkSession, root: str) -> DataFrame:
@@ -76,11 +80,14 @@ def malformed_artifacts(spark: SparkSession, root: str, target: str | None = Non
 def daily_validation_summary(spark: SparkSession, root: str, target: str | None = None,
                              as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per day, build and scan tallies, appended to the ``validation_summary``
-    audit table."""
+    audit table. A day whose tallies have changed is appended again, and its
+    newest row is the one returned."""
     target = target or fresh_path(spark, "validation_summary")
     summary = P.daily_summary(run_results(spark, root), check_results(spark, root))
-    audit_append(summary, target, ["validation_type", "validation_timestamp"], as_of)
-    return spark.read.parquet(target).select(*P.SUMMARY_COLUMNS)
+    audit_append(summary, target, list(P.SUMMARY_COLUMNS), as_of)
+    newest = spark.read.parquet(target).groupBy("validation_type", "validation_timestamp").agg(
+        F.max(F.struct("inserted_at", *P.SUMMARY_COLUMNS)).alias("row"))
+    return newest.select(*(F.col("row")[c].alias(c) for c in P.SUMMARY_COLUMNS))
 
 
 def latest_summaries(spark: SparkSession, root: str, k: int = 2) -> DataFrame:

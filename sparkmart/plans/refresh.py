@@ -109,8 +109,9 @@ def refresh_warehouse(spark: SparkSession, root: str, as_of: dt.datetime = DEFAU
         results = tests.select(
             F.lit(f"refresh-{as_of:%Y%m%dT%H%M%S}").alias("run_id"),
             F.concat_ws(".", F.lit("test"), "table_name", "test_name", "column_name").alias("model_name"),
-            F.when(F.col("status") == "PASSED", "pass").otherwise("fail").alias("status"),
+            F.when(F.col("status") == "PASSED", "success").otherwise("error").alias("status"),
             ts.alias("run_timestamp"))
+        audit_append(results, run.path("audit/run_results"), ["run_id", "model_name"], as_of)
         summary = daily_summary(results, checks)
         audit_append(summary, run.path("audit/validation_summary"), ["validation_type", "validation_timestamp"],
                      as_of)

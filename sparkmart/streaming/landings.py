@@ -28,7 +28,7 @@ from sparkmart.operators import artifacts as R
 from sparkmart.operators.dedupe import latest_per_key
 from sparkmart.operators.incremental import merge_into_partitions, month_of, null_safe_on
 from sparkmart.plans.models import STAGE_TRANSACTION_ORDER, clean_transactions
-from sparkmart.sources.storage import materialize_table
+from sparkmart.sources.storage import materialize_table, stored
 from sparkmart.plans.quality import late_rows
 from sparkmart.session import ensure_checkpoint_dir, fresh_path, path_exists
 from sparkmart.sources.tables import ARTIFACT_SCHEMAS, RAW_TRANSACTIONS_SCHEMA, table_path
@@ -68,6 +68,8 @@ CLEAN_SCHEMA = ("transaction_id bigint, customer_id bigint, amount_clean decimal
                 "transaction_date date, status string, is_success boolean, landed_at timestamp_ntz, "
                 "load_id bigint, ingestion_ts timestamp_ntz")
 RAW_COLUMNS = [f.name for f in RAW_TRANSACTIONS_SCHEMA.fields]
+CLEAN_STORE_SCHEMA = ", ".join([CLEAN_SCHEMA, *(f"raw_{c} string" for c in RAW_COLUMNS if c not in ("landed_at", "load_id")),
+                                "landing_day date"])
 
 
 def _clean_batch(spark: SparkSession, sink: str):
@@ -75,7 +77,7 @@ def _clean_batch(spark: SparkSession, sink: str):
         rows = batch.dropDuplicates(RAW_COLUMNS).withColumn("landing_day", F.to_date("landed_at"))
         if path_exists(spark, sink):
             days = [r[0] for r in rows.select("landing_day").distinct().collect()]
-            stored = (spark.read.parquet(sink).where(F.col("landing_day").isin(days))
+            stored = (spark.read.schema(CLEAN_STORE_SCHEMA).parquet(sink).where(F.col("landing_day").isin(days))
                       .select(*[F.col(f"raw_{c}").alias(c) if c not in ("landed_at", "load_id") else F.col(c)
                                 for c in RAW_COLUMNS]))
             rows = rows.join(stored, null_safe_on(rows, stored, RAW_COLUMNS), "left_anti")
@@ -101,7 +103,7 @@ def clean_landings(spark: SparkSession, root: str, sink: str | None = None, chec
     checkpoint = checkpoint or _checkpoint(spark, "clean_landings")
     stream = table_stream(spark, root, "raw_transactions", RAW_TRANSACTIONS_SCHEMA, max_files)
     run_to_end(stream.writeStream.foreachBatch(_clean_batch(spark, sink)), checkpoint)
-    return spark.read.parquet(sink).select(*[c.split()[0] for c in CLEAN_SCHEMA.split(", ")])
+    return spark.read.schema(CLEAN_STORE_SCHEMA).parquet(sink).select(*[c.split()[0] for c in CLEAN_SCHEMA.split(", ")])
 
 
 # ---------------------------------------------------------------------------
@@ -154,135 +156,10 @@ METRICS_SCHEMA = ("window_start timestamp_ntz, window_end timestamp_ntz, rows bi
 
 def _metrics_batch(spark: SparkSession, target: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if path_exists(spark, target):
-            stored = spark.read.schema(METRICS_SCHEMA).parquet(target)
-            keep = stored.join(batch.select("window_start"), "window_start", "left_anti")
-            merged = keep.unionByName(batch.select(*stored.columns))
-        else:
-            merged = batch.select(*[c.split()[0] for c in METRICS_SCHEMA.split(", ")])
-        materialize_table(merged, target)
-    return apply
-
-
-def landing_metrics(spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None,
-                    max_files: int | None = None) -> DataFrame:
-    """Per one-day landing window: rows, bad amounts, NULL ids and successes,
-    counted as transactions arrive, in whatever order files arrive.
-
-    No row is ever dropped as late: the streaming state holds one small row
-    per landing day (bounded by the calendar, not by data volume), and each
-    micro-batch's changed windows replace their stored rows, so a replayed
-    batch overwrites instead of adding."""
-    target = target or fresh_path(spark, "stream_landing_metrics")
-    checkpoint = checkpoint or _checkpoint(spark, "landing_metrics")
-    stream = table_stream(spark, root, "raw_transactions", RAW_TRANSACTIONS_SCHEMA, max_files)
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    # landed_at is UTC wall-clock; as an instant it is that clock read in UTC.
-    instant = F.convert_timezone(F.lit("UTC"), F.lit(tz), F.col("landed_at")).cast("timestamp")
-    events = stream.withColumn("event_ts", instant)
-    agg = events.groupBy(F.window("event_ts", "1 day").alias("w")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("amount").isNotNull() & C.parse_amount("amount").isNull()).alias("bad_amounts"),
-        F.count_if(C.parse_id("transaction_id").isNull()).alias("null_ids"),
-        F.count_if(C.normalize_status("status").isin(list(SUCCESS_STATUSES))).alias("successful"))
-    def wall(c: str) -> F.Column:
-        return F.convert_timezone(F.lit(tz), F.lit("UTC"), F.col(c).cast("timestamp_ntz"))
-
-    out = agg.select(wall("w.start").alias("window_start"), wall("w.end").alias("window_end"), "rows",
-                     "bad_amounts", "null_ids",
-                     "successful")
-    run_to_end(out.writeStream.outputMode("update").foreachBatch(_metrics_batch(spark, target)), checkpoint)
-    return spark.read.schema(METRICS_SCHEMA).parquet(target)
-
-
-# ---------------------------------------------------------------------------
-# Late-arrival alerts (stateless, file sink)
-
-
-def late_arrival_alerts(spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None,
-                        max_files: int | None = None, days: int = LATE_DATA_LOOKBACK_DAYS) -> DataFrame:
-    """An alert row for each arriving transaction dated more than the
-    look-back before its landing date."""
-    sink = sink or fresh_path(spark, "stream_late_alerts")
-    checkpoint = checkpoint or _checkpoint(spark, "late_alerts")
-    stream = table_stream(spark, root, "raw_transactions", RAW_TRANSACTIONS_SCHEMA, max_files)
-    alerts = late_rows(stream, days)
-    run_to_end(alerts.writeStream.format("parquet").option("path", sink), checkpoint)
-    return spark.read.schema(alerts.schema).parquet(sink)
-
-
-# ---------------------------------------------------------------------------
-# Scan ingest: documents preferred over logs, whatever the arrival order
-
-CHECK_STORE_COLUMNS = (*R.CHECK_RESULT_COLUMNS, "file_path", "scan_day")
-
-
-def _scan_batch(spark: SparkSession, target: str, tz: str):
-    rank_cols = ["scan_id", "source", "file_path"]
-
-    def rows_of(batch: DataFrame) -> DataFrame:
-        docs = R.one_document_per(R.parsed_documents(batch.where(F.col("kind") == "scan").drop("kind")), "scan_id")
-        logs = R.one_log_per_scan(batch.where(F.col("kind") == "log").drop("kind"))
-        doc_files = docs.select("scan_id", F.col("path").alias("file_path"), "written_at")
-        log_files = logs.select("scan_id", F.col("path").alias("file_path"), "written_at")
-        json_rows = R.flatten_scan_checks(docs, tz).join(doc_files.drop("written_at"), "scan_id")
-        log_rows = R.log_check_rows(R.parse_scan_logs(logs)).join(log_files.drop("written_at"), "scan_id")
-        # Every file seen leaves a marker row (item_index -1), so a readable
-        # document with no checks still wins over a log that arrives later.
-        files = doc_files.withColumn("source", F.lit("json")).unionByName(
-            log_files.withColumn("source", F.lit("log")))
-        markers = files.select(*[
-            F.col("written_at").alias(c) if c == "scan_timestamp"
-            else F.lit(-1).alias(c) if c == "item_index"
-            else F.col(c) if c in ("scan_id", "source")
-            else F.lit(None).cast(_check_type(c)).alias(c)
-            for c in R.CHECK_RESULT_COLUMNS], "file_path")
-        every = json_rows.unionByName(log_rows).unionByName(markers)
-        return every.withColumn("scan_day", F.date_format("scan_timestamp", "yyyy-MM-dd"))
-
-    def resolve(affected: DataFrame | None, delta: DataFrame) -> DataFrame:
-        # The delta is already one row per key.
-        if affected is None:
-            return delta
-        return latest_per_key(affected.unionByName(delta), ["transaction_id"], ORDER)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean_transactions(batch, keep=("landed_at",))
-        rows = cleaned.select("transaction_id", "customer_id", F.col("amount_clean").alias("amount"),
-                              "transaction_date", "status", "is_success", F.col("landed_at").alias("ingestion_ts"),
-                              "amount_invalid_raw")
-        latest = latest_per_key(rows, ["transaction_id"], ORDER).withColumn("txn_month", month_of("transaction_date"))
-        merge_into_partitions(spark, target, latest, ["transaction_id"], "txn_month", FACT_STORE_SCHEMA, resolve)
-    return apply
-
-
-def fact_upsert(spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None,
-                max_files: int | None = None) -> DataFrame:
-    """Keep the stored fact current from the landing stream: each batch is
-    cleaned and upserted by transaction id, the latest landing winning, so the
-    result does not depend on how the stream is cut into batches."""
-    target = target or fresh_path(spark, "stream_fact")
-    checkpoint = checkpoint or _checkpoint(spark, "fact_upsert")
-    stream = table_stream(spark, root, "raw_transactions", RAW_TRANSACTIONS_SCHEMA, max_files)
-    run_to_end(stream.writeStream.foreachBatch(_upsert_batch(spark, target)), checkpoint)
-    stored = spark.read.schema(FACT_STORE_SCHEMA).option("basePath", target).parquet(target)
-    return stored.select("transaction_id", "customer_id", "amount", "transaction_date", "status", "is_success",
-                         "ingestion_ts")
-
-
-# ---------------------------------------------------------------------------
-# Windowed landing metrics
-
-METRICS_SCHEMA = ("window_start timestamp_ntz, window_end timestamp_ntz, rows bigint, bad_amounts bigint, "
-                  "null_ids bigint, successful bigint")
-
-
-def _metrics_batch(spark: SparkSession, target: str):
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if path_exists(spark, target):
-            stored = spark.read.schema(METRICS_SCHEMA).parquet(target)
-            keep = stored.join(batch.select("window_start"), "window_start", "left_anti")
-            merged = keep.unionByName(batch.select(*stored.columns))
+        if stored(spark, target):
+            known = spark.read.schema(METRICS_SCHEMA).parquet(target)
+            keep = known.join(batch.select("window_start"), "window_start", "left_anti")
+            merged = keep.unionByName(batch.select(*known.columns))
         else:
             merged = batch.select(*[c.split()[0] for c in METRICS_SCHEMA.split(", ")])
         materialize_table(merged, target)
@@ -364,7 +241,9 @@ def _scan_batch(spark: SparkSession, target: str, tz: str):
                             *[v.cast(_check_type(c)).alias(c) for c, v in empty.items() if c != "source"])
         mk = mk.withColumn("item_index", F.lit(-1))
         allrows = json_rows.unionByName(log_rows).unionByName(mk.select(*json_rows.columns))
-        return allrows.withColumn("scan_day", F.lit("all"))
+        # A scan's document and log share its id and hence the day in it.
+        day = F.regexp_extract("scan_id", "([0-9]{8})", 1)
+        return allrows.withColumn("scan_day", F.when(day != "", day))
 
     def resolve(affected: DataFrame | None, delta: DataFrame) -> DataFrame:
         every = delta if affected is None else affected.unionByName(delta.select(*affected.columns))
