@@ -177,7 +177,6 @@ def snapshot_run(spark: SparkSession, src: DataFrame, target: str, keys: Sequenc
         new = snapshot_apply(history, src, keys, check_cols, as_of)
     else:
         new = snapshot_initial(src, keys, as_of)
-    stored = materialize_table(new, target)
-    count = stored.count()
+    count = materialize_table(new, target).count()
     spark.createDataFrame([(as_of, count)], log_schema).write.mode("append").parquet(log_path)
     return {"as_of": as_of, "skipped": False, "versions": count}
