@@ -71,7 +71,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                .where("_a is not null and _b is not null"))
     windows = checkpointed(windows)
     firsts = windows.groupBy("_n", "_a", "_b").agg(F.min(F.struct("_doc", "_seq")).alias("_first"), F.count("*").alias("_times"))
-    later = (windows.join(firsts.where("_times > 1"), ["_n", "_a", "_b"])
+    # Stored apart from the join, so that Spark can split the windows of a very common run.
+    later = (windows.join(checkpointed(firsts.where("_times > 1")), ["_n", "_a", "_b"])
              .where(F.struct("_doc", "_seq") > F.col("_first")))
     return later.groupBy("_doc").agg(F.array_distinct(F.flatten(F.collect_list("_lines"))).alias("_lines"))
 
