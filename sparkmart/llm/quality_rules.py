@@ -11,6 +11,8 @@ on how rows are dealt to tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -135,6 +137,13 @@ def _with_distance(points: DataFrame, model: DataFrame) -> DataFrame:
     return joined.selectExpr(*(f"`{c}`" for c in points.columns), *start, " + ".join(f"_y{i} * _y{i}" for i in range(_N)) + " as _far")
 
 
+def _sent(model: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """What to do to tables with a row per group of ``model`` before a join:
+    send them to every task if they are small, else leave them to a shuffle."""
+    few = model.limit(BROADCAST_GROUPS + 1).count() <= BROADCAST_GROUPS
+    return F.broadcast if few else lambda table: table
+
+
 def fit(statistics: DataFrame, groups: tuple[str, ...] = ("lang", "source")) -> DataFrame:
     """Robust estimates for every group of documents that pass the base rules.
     ``statistics`` has the group columns and those of ``STATISTICS``; it is read
@@ -143,8 +152,9 @@ def fit(statistics: DataFrame, groups: tuple[str, ...] = ("lang", "source")) ->
     points = statistics.where(~base_failed()).select(F.struct(*groups).alias("_group"), *map(F.expr, _features()))
     plain = F.when((F.col("_x1") == 0) & (F.col("_x2") == 0), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
     model = checkpointed(_estimates(points.withColumn("_start", F.explode(plain))))
+    sent = _sent(model)
     for _ in range(STEPS):
-        placed = (_with_distance(points, model)
+        placed = (_with_distance(points, sent(model))
                   .withColumn("_ring", F.floor(F.log1p("_far") * 256)))
         rings = placed.groupBy("_group", "_start", "_ring").agg(F.count("*").alias("_in"))
         outwards = Window.partitionBy("_group", "_start").orderBy("_ring")
@@ -153,7 +163,7 @@ def fit(statistics: DataFrame, groups: tuple[str, ...] = ("lang", "source")) ->
                              F.sum("_in").over(whole).alias("_all"))
                 .where(F.col("_closer") < CENTRAL * F.col("_all"))
                 .groupBy("_group", "_start").agg(F.max("_ring").alias("_edge")))
-        central = placed.join(edge, ["_group", "_start"]).where("_ring <= _edge")
+        central = placed.join(sent(edge), ["_group", "_start"]).where("_ring <= _edge")
         model = checkpointed(_estimates(central))
     tightest = model.groupBy("_group").agg(F.min_by(F.struct(*model.columns[1:]), F.struct("_size", "_start")).alias("_best"))
     return checkpointed(tightest.select("_group", "_best.*").drop("_start", "_size"))
@@ -166,9 +176,8 @@ def judge(statistics: DataFrame, model: DataFrame, groups: tuple[str, ...] = ("l
     ``kept`` is one condition that needs the estimates, so a filter on it runs
     after the statistics; pushed below them, it would compute them anew for every
     word."""
-    if model.limit(BROADCAST_GROUPS + 1).count() <= BROADCAST_GROUPS:
-        model = F.broadcast(model)
-    placed = _with_distance(statistics.select("*", F.struct(*groups).alias("_group"), *map(F.expr, _features())), model)
+    points = statistics.select("*", F.struct(*groups).alias("_group"), *map(F.expr, _features()))
+    placed = _with_distance(points, _sent(model)(model))
     return (placed.withColumn("base_failed", base_failed()).withColumn("distance", F.sqrt("_far"))
             .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(F.coalesce(F.col("_far") <= CUTOFF, F.lit(True))))
             .drop("_group", "_far", *(f"_x{i}" for i in range(_N))))
