@@ -20,6 +20,15 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ordered_row(order: Sequence[Column | str], payload: Sequence[str]) -> Column:
+    """A struct to take the greatest of: the ordering, then what else there is
+    of ``payload``. Every payload column ``c`` is in it once, as ``_p_c``."""
+    fields = {f"_p_{o}" if isinstance(o, str) and o in payload else f"_o{i}": _as_col(o) for i, o in enumerate(order)}
+    for c in payload:
+        fields.setdefault(f"_p_{c}", F.col(c))
+    return F.struct(*(column.alias(name) for name, column in fields.items()))
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                    null_keys: str = "collapse") -> DataFrame:
     """One row per value of ``keys``: the row greatest in ``order`` (all
@@ -37,10 +46,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
         cond = F.col(k).isNull()
         any_null = cond if any_null is None else (any_null | cond)
     source = df.where(~any_null) if null_keys in ("drop", "keep") else df
-    fields = [_as_col(o).alias(f"_o{i}") for i, o in enumerate(order)]
-    fields += [F.col(c).alias(f"_p_{c}") for c in payload]
     best = (source.groupBy(*keys)
-            .agg(F.max(F.struct(*fields)).alias("_best"))
+            .agg(F.max(ordered_row(order, payload)).alias("_best"))
             .select(*keys, *[F.col(f"_best._p_{c}").alias(c) for c in payload]))
     best = best.select(*df.columns)
     if null_keys == "keep":

@@ -13,31 +13,25 @@ SUMMARY_COLUMNS = ("validation_type", "total_checks", "passed_checks", "failed_c
                    "validation_timestamp")
 
 
-def _bucket_counts(df: DataFrame, status: str, passed: str, failed: str, errored: Sequence[str] | None,
-                   ts: str, validation_type: str) -> DataFrame:
-    """Per UTC day of ``ts``: all rows, and rows whose status is exactly
-    ``passed``, ``failed``, or (``errored`` None) any other non-NULL value, or
-    one of ``errored``."""
+def _tallies(status: str, passed: str, failed: str, errored: Sequence[str] | None) -> list[F.Column]:
+    """Counts of all rows, and of rows whose status is exactly ``passed``,
+    ``failed``, or one of ``errored`` (None: any other non-NULL value)."""
     s = F.col(status)
-    if errored is None:
-        err = F.count_if(s.isNotNull() & ~s.isin(passed, failed))
-    else:
-        err = F.count_if(s.isin(list(errored)))
-    return (df.groupBy(F.to_date(ts).alias("day")).agg(
-        F.count(F.lit(1)).alias("total_checks"),
-        F.count_if(s == passed).alias("passed_checks"),
-        F.count_if(s == failed).alias("failed_checks"),
-        err.alias("error_checks"))
-        .select(F.lit(validation_type).alias("validation_type"), "total_checks", "passed_checks",
-                "failed_checks", "error_checks", F.col("day").cast("timestamp_ntz").alias("validation_timestamp")))
+    error = s.isNotNull() & ~s.isin(passed, failed) if errored is None else s.isin(list(errored))
+    return [F.count("*").alias("total_checks"), F.count_if(s == passed).alias("passed_checks"),
+            F.count_if(s == failed).alias("failed_checks"), F.count_if(error).alias("error_checks")]
+
+
+def _per_day(counts: DataFrame, validation_type: str) -> DataFrame:
+    day = F.to_date("at").cast("timestamp_ntz").alias("validation_timestamp")
+    return (counts.groupBy(day).agg(*(F.sum(c).cast("bigint").alias(c) for c in SUMMARY_COLUMNS[1:5]))
+            .select(F.lit(validation_type).alias("validation_type"), *SUMMARY_COLUMNS[1:]))
 
 
 def daily_summary(run_results: DataFrame, check_results: DataFrame) -> DataFrame:
     """Per day: build results (success passed, error failed, any other status
     errored) and scan checks (PASSED, FAILED, ERROR; warnings only in the total)."""
-    build = _bucket_counts(run_results, "status", "success", "error", None, "run_timestamp", "build")
-    scan = _bucket_counts(check_results, "check_status", "PASSED", "FAILED", ["ERROR"], "scan_timestamp", "scan")
-    return build.unionByName(scan)
+    return _per_day(run_summary(run_results), "build").unionByName(_per_day(scan_summary(check_results), "scan"))
 
 
 def step_passes(steps: DataFrame) -> F.Column:
@@ -104,35 +98,30 @@ def run_step_lines(steps: DataFrame) -> DataFrame:
                                  lambda x: x["line"]), "\n").alias("step_lines"))
 
 
-def run_summary(run_results: DataFrame, as_of, ts: str = "run_timestamp") -> DataFrame:
-    """Build results since midnight of ``as_of``: total, ``success`` passed,
-    ``error`` failed, any other status errored; zeros on an empty day."""
-    from sparkmart.functions.clean import ntz_literal
-    day = F.to_date(ntz_literal(as_of)).cast("timestamp_ntz")
-    today = run_results.where(F.col(ts) >= day)
-    s = F.col("status")
-    return today.agg(F.count(F.lit(1)).alias("total_checks"), F.count_if(s == "success").alias("passed_checks"),
-                     F.count_if(s == "error").alias("failed_checks"),
-                     F.count_if(s.isNotNull() & ~s.isin("success", "error")).alias("error_checks"))
-
-
-def scan_summary(check_results: DataFrame, as_of, labels: Sequence[str] = ("PASSED", "FAILED", "ERROR"),
-                 ts: str = "scan_timestamp") -> DataFrame:
-    """Scan checks since midnight of ``as_of``: total, passed, failed and
-    errored by ``labels``; warnings count only in the total."""
-    from sparkmart.functions.clean import ntz_literal
-    day = F.to_date(ntz_literal(as_of)).cast("timestamp_ntz")
-    today = check_results.where(F.col(ts) >= day)
-    s = F.col("check_status")
-    passed, failed, errored = labels
-    return today.agg(F.count(F.lit(1)).alias("total_checks"), F.count_if(s == passed).alias("passed_checks"),
-                     F.count_if(s == failed).alias("failed_checks"), F.count_if(s == errored).alias("error_checks"))
+def run_summary(run_results: DataFrame) -> DataFrame:
+    """Build results tallied per instant they were written ``at``."""
+    return run_results.groupBy(F.col("run_timestamp").alias("at")).agg(*_tallies("status", "success", "error", None))
 
 
-def validation_summary(run_results: DataFrame, check_results: DataFrame, as_of) -> DataFrame:
-    """Today's build and scan summaries as two rows stamped ``as_of``."""
-    from sparkmart.functions.clean import ntz_literal
-    stamp = ntz_literal(as_of).alias("validation_timestamp")
-    build = run_summary(run_results, as_of).select(F.lit("build").alias("validation_type"), "*", stamp)
-    scan = scan_summary(check_results, as_of).select(F.lit("scan").alias("validation_type"), "*", stamp)
-    return build.unionByName(scan)
+def scan_summary(check_results: DataFrame, labels: Sequence[str] = ("PASSED", "FAILED", "ERROR")) -> DataFrame:
+    """Scan checks tallied per instant they were written ``at``; ``labels``
+    count as passed, failed and errored, others in the total alone."""
+    passed, failed, errored = labels
+    return (check_results.groupBy(F.col("scan_timestamp").alias("at"))
+            .agg(*_tallies("check_status", passed, failed, [errored])))
+
+
+def validation_summary(run_results: DataFrame, check_results: DataFrame, ends: DataFrame) -> DataFrame:
+    """For every row of ``ends`` (``run_id``, ``at``), a build and a scan row:
+    results of all runs from midnight through that instant, zeros if none."""
+    kinds = F.explode(F.array(F.lit("build"), F.lit("scan"))).alias("validation_type")
+    counts = (run_summary(run_results).withColumn("validation_type", F.lit("build"))
+              .unionByName(scan_summary(check_results).withColumn("validation_type", F.lit("scan"))))
+    points = counts.unionByName(ends.select("run_id", "at", kinds), allowMissingColumns=True)
+    # A day's instants are those of its runs, whatever the number of their results.
+    so_far = (Window.partitionBy("validation_type", F.to_date("at")).orderBy("at")
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return points.select(
+        "run_id", "validation_type",
+        *(F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("bigint").alias(c) for c in SUMMARY_COLUMNS[1:5]),
+        F.col("at").alias("validation_timestamp")).where(F.col("run_id").isNotNull())

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkmart.operators.dedupe import ordered_row
+
 
 def landing_runs(*landings: DataFrame, ts: str = "landed_at") -> DataFrame:
     """``(run_no, landing_date, as_of)``: one run per distinct landing date, in order.
@@ -40,10 +42,8 @@ def key_versions(rows: DataFrame, key: str, order: Sequence[Column | str], runs:
     lowest), with ``start`` (its run) and ``end`` (the key's next landing run,
     NULL if none). NULL keys form one key."""
     payload = [c for c in rows.columns if c != key]
-    fields = [(F.col(o) if isinstance(o, str) else o).alias(f"_o{i}") for i, o in enumerate(order)]
-    fields += [F.col(c).alias(f"_p_{c}") for c in payload]
     per_day = (rows.withColumn("landing_date", F.to_date(ts))
-               .groupBy(key, "landing_date").agg(F.max(F.struct(*fields)).alias("_w")))
+               .groupBy(key, "landing_date").agg(F.max(ordered_row(order, payload)).alias("_w")))
     run_of_day = F.broadcast(runs.select("run_no", "landing_date"))
     v = per_day.join(run_of_day, "landing_date").select(
         key, F.col("run_no").alias("start"), *[F.col(f"_w._p_{c}").alias(c) for c in payload])

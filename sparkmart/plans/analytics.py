@@ -9,6 +9,7 @@ per customer and period and no partition is dominated by one key.
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,10 +28,27 @@ def money_sum(c: F.Column) -> F.Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast(MONEY)
 
 
-def daily_revenue(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+class Marts(NamedTuple):
+    """A stored fact and dimension for reports to read; without them, a report
+    derives both from the landing tables."""
+
+    fact: DataFrame
+    dimension: DataFrame
+
+
+def _fact(spark: SparkSession, root: str, as_of: dt.datetime, marts: Marts | None) -> DataFrame:
+    return marts.fact if marts else transactions_fact(spark, root, as_of)
+
+
+def _dimension(spark: SparkSession, root: str, as_of: dt.datetime, marts: Marts | None) -> DataFrame:
+    return marts.dimension if marts else customer_dimension(spark, root, as_of)
+
+
+def daily_revenue(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                  marts: Marts | None = None) -> DataFrame:
     """Per transaction date: rows, successful rows, and successful, refunded
     and total amounts."""
-    fact = transactions_fact(spark, root, as_of).where(F.col("transaction_date").isNotNull())
+    fact = _fact(spark, root, as_of, marts).where(F.col("transaction_date").isNotNull())
     return fact.groupBy("transaction_date").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.count_if("is_success").alias("successful"),
@@ -40,20 +58,17 @@ def daily_revenue(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_A
     )
 
 
-def _region_of_customers(spark: SparkSession, root: str, as_of: dt.datetime) -> DataFrame:
-    return customer_dimension(spark, root, as_of).select("customer_id", "region")
-
-
-def revenue_by_region_month(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def revenue_by_region_month(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                            marts: Marts | None = None) -> DataFrame:
     """Monthly transactions and successful revenue per customer region; a
     customer missing from the dimension counts under a NULL region."""
-    per_customer = (transactions_fact(spark, root, as_of)
+    per_customer = (_fact(spark, root, as_of, marts)
                     .where(F.col("transaction_date").isNotNull())
                     .groupBy("customer_id", F.trunc("transaction_date", "month").alias("month"))
                     .agg(F.count(F.lit(1)).alias("transactions"),
                          F.count_if("is_success").alias("successful"),
                          F.sum(F.when(F.col("is_success"), F.col("amount"))).alias("success_amount")))
-    joined = per_customer.join(_region_of_customers(spark, root, as_of), "customer_id", "left")
+    joined = per_customer.join(_dimension(spark, root, as_of, marts).select("customer_id", "region"), "customer_id", "left")
     return joined.groupBy("month", "region").agg(
         F.sum("transactions").cast("bigint").alias("transactions"),
         F.sum("successful").cast("bigint").alias("successful"),
@@ -62,15 +77,16 @@ def revenue_by_region_month(spark: SparkSession, root: str, as_of: dt.datetime =
 
 
 def rolling_7d_revenue_by_region(spark: SparkSession, root: str,
-                                 as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+                                 as_of: dt.datetime = DEFAULT_AS_OF,
+                                 marts: Marts | None = None) -> DataFrame:
     """Per region and day with a successful sale: successful amount and rows
     over that day and the six calendar days before it."""
-    per_customer = (transactions_fact(spark, root, as_of)
+    per_customer = (_fact(spark, root, as_of, marts)
                     .where(F.col("is_success") & F.col("transaction_date").isNotNull()
                            & F.col("amount").isNotNull())
                     .groupBy("customer_id", "transaction_date")
                     .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("rows")))
-    daily = (per_customer.join(_region_of_customers(spark, root, as_of), "customer_id", "left")
+    daily = (per_customer.join(_dimension(spark, root, as_of, marts).select("customer_id", "region"), "customer_id", "left")
              .groupBy("region", F.col("transaction_date").alias("day"))
              .agg(F.sum("amount").alias("amount"), F.sum("rows").alias("rows")))
     # One row per region and day: each region's partition is bounded by the
@@ -84,10 +100,11 @@ def rolling_7d_revenue_by_region(spark: SparkSession, root: str,
 
 
 def customer_lifetime_summary(spark: SparkSession, root: str,
-                              as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+                              as_of: dt.datetime = DEFAULT_AS_OF,
+                              marts: Marts | None = None) -> DataFrame:
     """Per customer id of the fact: rows, successes, successful spend, first
     and last dates, active days and whether the dimension holds the id."""
-    fact = transactions_fact(spark, root, as_of).where(F.col("customer_id").isNotNull())
+    fact = _fact(spark, root, as_of, marts).where(F.col("customer_id").isNotNull())
     # Day-level partial aggregate first: exact distinct days without a
     # distinct aggregate over the raw rows.
     per_day = fact.groupBy("customer_id", "transaction_date").agg(
@@ -100,19 +117,20 @@ def customer_lifetime_summary(spark: SparkSession, root: str,
         F.min("transaction_date").alias("first_date"),
         F.max("transaction_date").alias("last_date"),
         F.count("transaction_date").alias("active_days"))
-    dim_ids = customer_dimension(spark, root, as_of).select(
+    dim_ids = _dimension(spark, root, as_of, marts).select(
         "customer_id", F.lit(True).alias("in_dimension"))
     return (summary.join(dim_ids, "customer_id", "left")
             .withColumn("in_dimension", F.coalesce("in_dimension", F.lit(False))))
 
 
 def top_customers_per_region(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                             k: int = 10) -> DataFrame:
+                             k: int = 10,
+                             marts: Marts | None = None) -> DataFrame:
     """The k dimension customers with the highest successful spend per region."""
-    spend = (transactions_fact(spark, root, as_of)
+    spend = (_fact(spark, root, as_of, marts)
              .where(F.col("is_success") & F.col("amount").isNotNull() & F.col("customer_id").isNotNull())
              .groupBy("customer_id").agg(F.sum("amount").cast(MONEY).alias("success_amount")))
-    candidates = spend.join(_region_of_customers(spark, root, as_of), "customer_id", "inner")
+    candidates = spend.join(_dimension(spark, root, as_of, marts).select("customer_id", "region"), "customer_id", "inner")
     # row_number with a rank filter lets Spark keep only the top k per region
     # in each map partition before the shuffle (a partial group limit).
     order = Window.partitionBy("region").orderBy(F.col("success_amount").desc(), F.col("customer_id").asc())
@@ -121,16 +139,18 @@ def top_customers_per_region(spark: SparkSession, root: str, as_of: dt.datetime
 
 
 def monthly_signups_by_region(spark: SparkSession, root: str,
-                              as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+                              as_of: dt.datetime = DEFAULT_AS_OF,
+                              marts: Marts | None = None) -> DataFrame:
     """Dimension customers per signup month and region, and how many have an email."""
-    dim = customer_dimension(spark, root, as_of)
+    dim = _dimension(spark, root, as_of, marts)
     return dim.groupBy(F.trunc("signup_date", "month").alias("month"), "region").agg(
         F.count(F.lit(1)).alias("customers"), F.count("email").alias("with_email"))
 
 
-def status_mix_by_month(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def status_mix_by_month(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                        marts: Marts | None = None) -> DataFrame:
     """Share of each normalised status among a month's dated fact rows."""
-    counts = (transactions_fact(spark, root, as_of)
+    counts = (_fact(spark, root, as_of, marts)
               .where(F.col("transaction_date").isNotNull())
               .groupBy(F.trunc("transaction_date", "month").alias("month"), "status")
               .agg(F.count(F.lit(1)).alias("transactions")))
@@ -138,6 +158,25 @@ def status_mix_by_month(spark: SparkSession, root: str, as_of: dt.datetime = DEF
     return counts.withColumn("share", (F.col("transactions") / month_total).cast("double"))
 
 
+def customer_cohort_retention(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                              marts: Marts | None = None) -> DataFrame:
+    """Per signup month and month with purchases: how many of the month's new
+    customers bought, their share of all of them, and for how much."""
+    cohorts = (_dimension(spark, root, as_of, marts).where(F.col("signup_date").isNotNull())
+               .select("customer_id", F.trunc("signup_date", "month").alias("cohort_month")))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("customers"))
+    per_customer = (_fact(spark, root, as_of, marts)
+                    .where(F.col("is_success") & F.col("transaction_date").isNotNull() & F.col("customer_id").isNotNull())
+                    .groupBy("customer_id", F.trunc("transaction_date", "month").alias("activity_month"))
+                    .agg(F.sum("amount").alias("amount")))
+    active = (per_customer.join(cohorts, "customer_id").groupBy("cohort_month", "activity_month")
+              .agg(F.count("*").alias("active"), money_sum(F.col("amount")).alias("success_amount")))
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month", "activity_month",
+        F.months_between("activity_month", "cohort_month").cast("int").alias("months_since"), "customers", "active",
+        (F.col("active") / F.col("customers")).cast("double").alias("retention"), "success_amount")
+
+
 def approx_daily_active_customers(spark: SparkSession, root: str,
                                   as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per transaction date: fact rows and an estimate of distinct customers."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +91,21 @@ def daily_validation_summary(spark: SparkSession, root: str, target: str | None
     return newest.select(*(F.col("row")[c].alias(c) for c in P.SUMMARY_COLUMNS))
 
 
+def validation_summary_per_run(spark: SparkSession, root: str, target: str | None = None,
+                               as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The day so far as each run ended: build results and scan checks of all
+    runs from midnight through the run's last written file, appended once per
+    run to an audit table."""
+    target = target or fresh_path(spark, "run_summaries")
+    files = [table(spark, root).select("run_id", "written_at")
+             for table in (tables.build_artifacts, tables.scan_artifacts, tables.scan_logs)]
+    ends = (reduce(DataFrame.unionByName, files).where(F.col("run_id").isNotNull())
+            .groupBy("run_id").agg(F.max("written_at").alias("at")))
+    summary = P.validation_summary(run_results(spark, root), check_results(spark, root), ends)
+    audit_append(summary, target, ["run_id", "validation_type"], as_of)
+    return spark.read.parquet(target).select("run_id", *P.SUMMARY_COLUMNS)
+
+
 def latest_summaries(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
     """The newest ``k`` daily summaries, newest first."""
     summary = P.daily_summary(run_results(spark, root), check_results(spark, root))
@@ -213,9 +229,9 @@ def run_digest(spark: SparkSession, root: str) -> DataFrame:
     log, and build and scan tallies."""
     steps = tables.run_steps(spark, root)
     lines = P.run_step_lines(steps)
-    logs = R.distinct_files(tables.scan_logs(spark, root))
-    first_log = (logs.groupBy("run_id").agg(F.min_by("body", "path").alias("body"))
-                 .select("run_id", F.concat(F.lit("scan log:\n"), F.substring("body", 1, 500)).alias("log_part")))
+    starts = tables.scan_logs(spark, root).select("run_id", "path", F.substring("body", 1, 500).alias("start"))
+    first_log = (starts.groupBy("run_id").agg(F.min_by("start", "path").alias("start"))
+                 .select("run_id", F.concat(F.lit("scan log:\n"), F.col("start")).alias("log_part")))
     build = _tally(run_results(spark, root), "status", "success", "error", "build")
     scan_runs = (tables.scan_artifacts(spark, root).select("scan_id", "run_id")
                  .unionByName(tables.scan_logs(spark, root).select("scan_id", "run_id")).distinct())

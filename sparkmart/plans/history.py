@@ -56,17 +56,20 @@ def transactions_with_customer_as_of(spark: SparkSession, root: str,
 
     An equi-join on the customer id with a range condition on the version's
     validity; the history side holds a few versions per customer, and AQE
-    splits the partitions of customers with very many transactions."""
-    fact = transactions_fact(spark, root, as_of).alias("f")
+    splits the partitions of customers with very many transactions. Rows without
+    a customer id take no part in the join."""
+    every = transactions_fact(spark, root, as_of).select("transaction_id", "customer_id", "transaction_date", "amount")
+    fact = every.where(F.col("customer_id").isNotNull()).alias("f")
     h = customer_history(spark, root).select("customer_id", "valid_from", "valid_to", "region", "email",
                                              "scd_id").alias("h")
     at = F.date_add(F.col("f.transaction_date"), 1).cast("timestamp_ntz")
     cond = ((F.col("f.customer_id") == F.col("h.customer_id")) & (F.col("h.valid_from") <= at)
             & (F.col("h.valid_to").isNull() | (at < F.col("h.valid_to"))))
-    return fact.join(h, cond, "left").select(
+    matched = fact.join(h, cond, "left").select(
         F.col("f.transaction_id").alias("transaction_id"), F.col("f.customer_id").alias("customer_id"),
         F.col("f.transaction_date").alias("transaction_date"), F.col("f.amount").alias("amount"),
         F.col("h.region").alias("region"), F.col("h.email").alias("email"), F.col("h.scd_id").alias("scd_id"))
+    return matched.unionByName(every.where(F.col("customer_id").isNull()), allowMissingColumns=True)
 
 
 def run_daily_snapshots(spark: SparkSession, raw: DataFrame, target: str,

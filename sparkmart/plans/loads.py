@@ -3,17 +3,21 @@ freshness check as each run saw it."""
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkmart.config import FRESHNESS_LIMIT_SECONDS, LATE_DATA_LOOKBACK_DAYS
+from sparkmart.config import DEFAULT_AS_OF, FRESHNESS_LIMIT_SECONDS, LATE_DATA_LOOKBACK_DAYS
 from sparkmart.functions.clean import ntz_literal
-from sparkmart.operators.incremental import month_of, replay_daily_loads
+from sparkmart.operators.incremental import merge_into_partitions, month_of, replay_daily_loads, replay_writes
 from sparkmart.operators.versions import explode_validity, key_versions, landing_runs
 from sparkmart.plans.models import FACT_COLUMNS, STAGE_TRANSACTION_ORDER, clean_transactions
+from sparkmart.plans.warehouse import transactions_fact
 from sparkmart.session import checkpointed, fresh_path
 from sparkmart.sources import tables
-from sparkmart.sources.storage import materialize_table
+from sparkmart.sources.storage import materialize_table, stored
 
 
 def transaction_versions(spark: SparkSession, root: str):
@@ -23,7 +27,7 @@ def transaction_versions(spark: SparkSession, root: str):
     runs_df = checkpointed(landing_runs(raw))
     runs = [tuple(r) for r in runs_df.orderBy("run_no").collect()]
     cleaned = clean_transactions(raw).drop("ingestion_ts")
-    versions = key_versions(cleaned, "transaction_id", list(STAGE_TRANSACTION_ORDER), runs_df)
+    versions = checkpointed(key_versions(cleaned, "transaction_id", list(STAGE_TRANSACTION_ORDER), runs_df))
     return runs_df, runs, versions
 
 
@@ -43,8 +47,7 @@ def incremental_load_transactions_fact(spark: SparkSession, root: str,
         "transaction_id", "customer_id", F.col("amount_clean").alias("amount"), "transaction_date", "status",
         "is_success", F.col("as_of").alias("ingestion_ts")).withColumn("txn_month", month_of("transaction_date"))
     materialize_table(run_log, target.rstrip("/") + "_runs")
-    stored = materialize_table(fact, target, partition_by=["txn_month"])
-    return stored.select(*FACT_COLUMNS)
+    return materialize_table(fact, target, partition_by=["txn_month"]).select(*FACT_COLUMNS)
 
 
 def freshness_history(spark: SparkSession, root: str) -> DataFrame:
@@ -78,6 +81,77 @@ def freshness_history(spark: SparkSession, root: str) -> DataFrame:
         .alias("status"))
 
 
+#: Look-back lengths, in days, that ``lookback_tradeoff`` compares.
+LOOKBACKS = (1, 2, 3, 7, 14, 30, 60)
+
+
+def lookback_tradeoff(spark: SparkSession, root: str, lengths: tuple[int, ...] = LOOKBACKS) -> DataFrame:
+    """What daily loads would cost and miss with longer look-backs: per length,
+    rows loaded over all runs, and how many transactions of a full load the
+    fact would lack, hold with other values, or hold as they are."""
+    _, runs, versions = transaction_versions(spark, root)
+    values = F.struct("customer_id", "amount_clean", "transaction_date", "status", "is_success")
+    times = F.aggregate("write_spans", F.lit(0).cast("bigint"), lambda total, span: total + span["l"] - span["f"] + 1)
+    rows = []
+    for days in lengths:
+        written, _ = replay_writes(spark, versions, runs, "transaction_id", "transaction_date", days)
+        per_id = written.groupBy("transaction_id").agg(
+            F.sum(times).alias("loaded"), F.max_by(values, "last_run").alias("held"),
+            F.max_by(values, "start").alias("latest"))
+        same = F.col("held").eqNullSafe(F.col("latest"))
+        rows.append(per_id.agg(
+            F.lit(days).alias("lookback_days"), F.coalesce(F.sum("loaded"), F.lit(0)).cast("bigint").alias("loaded"),
+            F.count_if(F.col("held").isNull()).alias("missing"),
+            F.count_if(F.col("held").isNotNull() & ~same).alias("outdated"), F.count_if(same).alias("complete")))
+    return reduce(DataFrame.unionByName, rows)
+
+
+def late_resend_value_changes(spark: SparkSession, root: str, days: int = LATE_DATA_LOOKBACK_DAYS) -> DataFrame:
+    """Per landing day: transactions sent again, those whose amount or status
+    changed, and how many of these changes the daily load wrote or dropped."""
+    runs_df, runs, versions = transaction_versions(spark, root)
+    written, _ = replay_writes(spark, versions, runs, "transaction_id", "transaction_date", days)
+    # A transaction has one version per day it landed, so these windows are small.
+    by_id = Window.partitionBy("transaction_id").orderBy("start")
+    earlier = by_id.rowsBetween(Window.unboundedPreceding, -1)
+    resent = written.where(F.col("transaction_id").isNotNull()).select(
+        F.col("start").alias("run_no"), F.lag("start").over(by_id).alias("before"),
+        (~F.col("amount_clean").eqNullSafe(F.lag("amount_clean").over(by_id))).alias("amount"),
+        (~F.col("status").eqNullSafe(F.lag("status").over(by_id))).alias("status"),
+        F.coalesce(F.col("first_run") == F.col("start"), F.lit(False)).alias("loaded"),
+        F.max(F.col("first_run").isNotNull()).over(earlier).alias("held")).where("before is not null")
+    changed = F.col("amount") | F.col("status")
+    counts = {"resent": F.lit(True), "changed": changed, "amount_changed": F.col("amount"),
+              "status_changed": F.col("status"), "rewritten": changed & F.col("loaded") & F.col("held"),
+              "dropped": changed & ~F.col("loaded")}
+    per_run = resent.groupBy("run_no").agg(*(F.count_if(rule).alias(name) for name, rule in counts.items()))
+    return (runs_df.join(per_run, "run_no", "left")
+            .select("landing_date", *(F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in counts)))
+
+
+def repair_transactions_fact(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                             target: str | None = None) -> DataFrame:
+    """Bring the fact stored at ``target`` in line with a full load and return
+    the transactions that it lacked or held with other values. If nothing is
+    stored there, the daily loads are run first. Rows that agree are not
+    touched, so a second repair finds nothing to do."""
+    target = target or fresh_path(spark, "fact_transactions")
+    if not stored(spark, target):
+        incremental_load_transactions_fact(spark, root, target=target)
+    fact = spark.read.schema(FACT_STORE_SCHEMA).option("basePath", target).parquet(target)
+    values = ("customer_id", "amount", "transaction_date", "status", "is_success")
+    held = fact.select(F.col("transaction_id").alias("held_id"), F.struct(*values).alias("old"))
+    full = transactions_fact(spark, root, as_of)
+    repairs = checkpointed(
+        full.join(held, full["transaction_id"].eqNullSafe(held["held_id"]), "left")
+        .where(~F.struct(*values).eqNullSafe(F.col("old"))).drop("held_id"))
+    merge_into_partitions(spark, target, repairs.withColumn("txn_month", month_of("transaction_date")),
+                          ["transaction_id"], "txn_month", FACT_STORE_SCHEMA)
+    return repairs.select(
+        "transaction_id", F.when(F.col("old").isNull(), "inserted").otherwise("replaced").alias("repair"),
+        *(F.col(f"old.{c}").alias(f"old_{c}") for c in ("amount", "transaction_date", "status")), *values)
+
+
 FACT_STORE_SCHEMA = ("transaction_id bigint, customer_id bigint, amount decimal(18,2), transaction_date date, "
                      "status string, is_success boolean, ingestion_ts timestamp_ntz, txn_month string")
 

@@ -60,11 +60,12 @@ def clean_transactions(raw: DataFrame, ingestion_ts=None, amount_type: str = C.D
 def stage_transactions(raw: DataFrame, as_of: dt.datetime, null_keys: str = "collapse") -> DataFrame:
     """Clean raw transactions and keep the most recently landed row per cleaned
     id; all NULL ids form one group unless ``null_keys`` says otherwise."""
-    cleaned = clean_transactions(raw, C.ingestion_stamp(as_of))
+    cleaned = clean_transactions(raw).drop("is_success", "ingestion_ts")
     latest = latest_per_key(cleaned, ["transaction_id"], list(STAGE_TRANSACTION_ORDER), null_keys=null_keys)
     return latest.select(
         "transaction_id", "customer_id", "amount_clean", "amount_invalid_raw", "transaction_date",
-        "status", "is_success", "ingestion_ts", F.lit(1).alias("rn"), "landed_at")
+        "status", C.success_flag("status").alias("is_success"), C.ingestion_stamp(as_of).alias("ingestion_ts"),
+        F.lit(1).alias("rn"), "landed_at")
 
 
 def current_customers(stg: DataFrame, as_of: dt.datetime) -> DataFrame:

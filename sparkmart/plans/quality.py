@@ -115,15 +115,14 @@ def invalid_status_values(spark: SparkSession, root: str, as_of: dt.datetime = D
 def orphan_transactions(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Fact rows whose customer id is NULL or unknown to the dimension.
 
-    One left join against the dimension's ids (a NULL id never matches); AQE
-    broadcasts the ids when their measured size is small and otherwise splits
-    the skewed fact partitions of the sort-merge join."""
-    fact = transactions_fact(spark, root, as_of)
-    dim_ids = customer_dimension(spark, root, as_of).select("customer_id", F.lit(True).alias("_known"))
-    return (fact.join(dim_ids, "customer_id", "left").where(F.col("_known").isNull())
-            .select("transaction_id", "customer_id", "amount", "transaction_date", "status",
-                    F.when(F.col("customer_id").isNull(), "missing_customer_id").otherwise("unknown_customer")
-                    .alias("reason")))
+    NULL ids take no part in the join, where they would all meet in one
+    partition. Both branches read the same shuffled fact."""
+    fact = transactions_fact(spark, root, as_of).select("transaction_id", "customer_id", "amount", "transaction_date",
+                                                        "status")
+    dim_ids = customer_dimension(spark, root, as_of).select("customer_id")
+    missing = fact.where(F.col("customer_id").isNull()).withColumn("reason", F.lit("missing_customer_id"))
+    unknown = fact.where(F.col("customer_id").isNotNull()).join(dim_ids, "customer_id", "left_anti")
+    return missing.unionByName(unknown.withColumn("reason", F.lit("unknown_customer")))
 
 
 def raw_column_profile(spark: SparkSession, root: str) -> DataFrame:

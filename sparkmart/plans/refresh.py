@@ -20,7 +20,7 @@ from sparkmart.functions.artifacts import scan_id
 from sparkmart.functions.clean import ntz_literal
 from sparkmart.operators.history import snapshot_run
 from sparkmart.operators.incremental import load_run
-from sparkmart.operators.reports import daily_summary
+from sparkmart.operators.reports import validation_summary
 from sparkmart.plans import models as M
 from sparkmart.plans import quality as Q
 from sparkmart.session import fresh_path, path_exists, touch
@@ -29,6 +29,8 @@ from sparkmart.sources.storage import audit_append, materialize_table
 
 FACT_SCHEMA = ("transaction_id bigint, customer_id bigint, amount decimal(18,2), transaction_date date, "
                "status string, is_success boolean, ingestion_ts timestamp_ntz, txn_month string")
+#: Tables that a refresh builds before it tests them.
+BUILT = ("dim_customers", "fact_transactions", "customers_snapshot")
 VERDICT_COLUMNS = ("layer", "table_name", "check_name", "value", "status")
 
 
@@ -106,15 +108,20 @@ def refresh_warehouse(spark: SparkSession, root: str, as_of: dt.datetime = DEFAU
             F.lit(0).alias("check_location_col"), ts.alias("scan_timestamp"))
         audit_append(checks, run.path("audit/check_results"), ["scan_id", "item_index"], as_of)
         tests = spark.read.parquet(run.path("source_tests")).unionByName(spark.read.parquet(run.path("mart_tests")))
-        results = tests.select(
-            F.lit(f"refresh-{as_of:%Y%m%dT%H%M%S}").alias("run_id"),
+        run_id = f"refresh-{as_of:%Y%m%dT%H%M%S}"
+        built = spark.createDataFrame([(run_id, f"model.{name}", "success", as_of) for name in BUILT],
+                                      "run_id string, model_name string, status string, run_timestamp timestamp_ntz")
+        results = built.unionByName(tests.select(
+            F.lit(run_id).alias("run_id"),
             F.concat_ws(".", F.lit("test"), "table_name", "test_name", "column_name").alias("model_name"),
             F.when(F.col("status") == "PASSED", "success").otherwise("error").alias("status"),
-            ts.alias("run_timestamp"))
+            ts.alias("run_timestamp")))
         audit_append(results, run.path("audit/run_results"), ["run_id", "model_name"], as_of)
-        summary = daily_summary(results, checks)
-        audit_append(summary, run.path("audit/validation_summary"), ["validation_type", "validation_timestamp"],
-                     as_of)
+        stored_results, stored_checks = (spark.read.parquet(run.path(f"audit/{name}"))
+                                         for name in ("run_results", "check_results"))
+        end = spark.createDataFrame([(run_id, as_of)], "run_id string, at timestamp_ntz")
+        audit_append(validation_summary(stored_results, stored_checks, end), run.path("audit/validation_summary"),
+                     ["run_id", "validation_type"], as_of)
 
     steps = [("source_tests", source_tests), ("build_dimension", build_dimension), ("load_fact", load_fact),
              ("snapshot", snapshot), ("mart_tests", mart_tests), ("scan", scan), ("audit", audit)]

@@ -1,6 +1,8 @@
 """Plan shape: built-in expressions only, one scan per table for fused
 metrics, one shuffle per dedupe, partial aggregation before joins."""
 
+import re
+
 import pytest
 
 from sparkmart.plans import analytics, audit, customers, history, loads, quality, warehouse
@@ -30,6 +32,13 @@ def test_dedupe_shuffles_once(spark, small):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_dedupe_carries_each_column_once(spark, small):
+    plan = warehouse.stage_transactions(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    fields = re.findall(r"\b(_[op]\w+), ", plan[plan.index("max(struct("):])
+    assert sorted(fields) == sorted(f"_p_{c}" for c in ("landed_at", "transaction_date", "amount_clean", "status",
+                                                        "customer_id", "amount_invalid_raw"))
+
+
 def test_scan_reads_only_needed_columns(spark, small):
     df = quality.source_row_tests(spark, small)
     df.collect()
@@ -44,7 +53,7 @@ LAZY_JOBS = [
     analytics.daily_revenue, analytics.revenue_by_region_month, analytics.rolling_7d_revenue_by_region,
     analytics.customer_lifetime_summary, analytics.top_customers_per_region, analytics.monthly_signups_by_region,
     analytics.status_mix_by_month, analytics.approx_daily_active_customers, analytics.approx_amount_quantiles,
-    analytics.approx_distinct_emails_by_region, analytics.heavy_hitter_customers,
+    analytics.approx_distinct_emails_by_region, analytics.customer_cohort_retention, analytics.heavy_hitter_customers,
     quality.source_row_tests, quality.mart_row_tests, quality.future_dated_rows, quality.mart_quality_scan,
     quality.invalid_status_values, quality.orphan_transactions, quality.raw_column_profile,
     quality.load_reconciliation, quality.duplicate_raw_ids, quality.late_rows_report,
