@@ -7,6 +7,8 @@ instead of failing the job. Files collected twice share a path and count once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,16 +46,18 @@ def one_document_per(docs: DataFrame, key: str) -> DataFrame:
 
 def build_result_items(files: DataFrame) -> DataFrame:
     """One row per ``results[]`` element of readable build documents, with
-    the element as ``item`` and its position as ``item_index``."""
-    docs = one_document_per(parsed_documents(files), "run_id")
+    the element as ``item`` and its position as ``item_index``. A run may have
+    several documents, at paths of their own; all of them count."""
+    docs = parsed_documents(files).where("is_object")
     return docs.select(
         "run_id", "path", F.col("written_at").alias("run_timestamp"),
         A.text_or(F.col("doc"), "$.metadata.tool_version", None).alias("tool_version"),
         F.posexplode(F.try_variant_get("doc", "$.results", "array<variant>")).alias("item_index", "item"))
 
 
-def flatten_run_results(files: DataFrame) -> DataFrame:
-    """Audit rows of build results: model or test, status, time and rows."""
+def flatten_run_results(files: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """Audit rows of build results: model or test, status, time and rows.
+    ``more`` names further columns to keep, such as the document's ``path``."""
     items = build_result_items(files)
     item = F.col("item")
     return items.select(
@@ -62,7 +66,7 @@ def flatten_run_results(files: DataFrame) -> DataFrame:
         A.text_or(item, "$.status", "unknown").alias("status"),
         A.number_or(item, "$.execution_time", "double", 0.0).alias("execution_time"),
         A.number_or(item, "$.adapter_response.rows_affected", "bigint", 0).alias("rows_affected"),
-        "run_timestamp")
+        "run_timestamp", *more)
 
 
 def scan_documents(files: DataFrame) -> DataFrame:

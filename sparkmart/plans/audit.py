@@ -38,7 +38,8 @@ def ingest_build_results(spark: SparkSession, root: str, target: str | None = No
     model or test result, with a stable row id; files already ingested add
     nothing) and return the table's rows."""
     target = target or fresh_path(spark, "run_results")
-    audit_append(run_results(spark, root), target, ["run_id", "item_index"], as_of)
+    rows = R.flatten_run_results(tables.build_artifacts(spark, root), ["path"])
+    audit_append(rows, target, ["path", "item_index"], as_of)
     return spark.read.parquet(target).select(*R.RUN_RESULT_COLUMNS)
 
 

@@ -6,6 +6,7 @@ import json
 
 from sparkmart.operators import artifacts as R
 from sparkmart.operators.reports import daily_summary
+from sparkmart.plans import audit
 
 T0 = dt.datetime(2024, 1, 1, 12, 0, 0)
 
@@ -129,3 +130,13 @@ def test_reingesting_adds_nothing(spark, scratch):
     assert (first, again) == (3, 0)
     stored = spark.read.parquet(scratch)
     assert stored.count() == 3 and stored.select("id").distinct().count() == 3
+
+
+def test_every_document_of_a_run_counts_once(spark, scratch):
+    # Made-up runs: one with two documents, of which one was collected twice.
+    files(spark, [("r1", path, T0, json.dumps(BUILD)) for path in ("a/1.json", "a/2.json", "a/2.json")]
+          ).write.parquet(f"{scratch}/build_artifacts.parquet")
+    n = len(BUILD["results"])
+    for _ in range(2):
+        rows = audit.ingest_build_results(spark, scratch, f"{scratch}/stored").collect()
+        assert sorted(r.item_index for r in rows) == sorted([*range(n), *range(n)])
