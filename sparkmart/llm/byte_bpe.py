@@ -51,13 +51,16 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
     tree = [_NONE] * leaves + [pair(i) for i in range(n)] + [_NONE] * (leaves - n)
     for node in range(leaves - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        left, right = tree[2 * node], tree[2 * node + 1]
+        tree[node] = left if left < right else right
 
     def put(start: int, key: int) -> None:
         node = start + leaves
         tree[node] = key
         while node > 1:
-            least = min(tree[node], tree[node ^ 1])
+            least, other = tree[node], tree[node ^ 1]
+            if other < least:
+                least = other
             node >>= 1
             if tree[node] == least:
                 break
