@@ -165,16 +165,53 @@ def email(text: str, permute: Permutation) -> str:
     return f"{characters(name.lower(), permute, 'email' + domain.lower())}@{domain}"
 
 
-#: Kinds of personal data: pattern, and the function that validates and replaces.
-KINDS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
-    "email": (r"(?<![\w.%+-])[\w.%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}", email),
-    "iban": (r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", bank_account),
-    "ip": (r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)", address),
-    "date": (r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{1,2}([/.-])\d{1,2}\1\d{4})(?![\w/-]|\.\d)", date),
-    "ssn": (r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", social_security),
+#: Characters of an IBAN in every country that issues them.
+IBAN_LENGTHS = {code[:2]: int(code[2:]) for code in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 "
+    "ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 "
+    "LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 "
+    "PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 "
+    "YE30").split()}
+
+
+def whole(found: str, alone: bool) -> list[str]:
+    """A match that can only be a value as a whole."""
+    return [found]
+
+
+def shorter(found: str, alone: bool) -> list[str]:
+    """A match and what is left of it without its last groups, longest first:
+    these may be other numbers or words that follow the value."""
+    return [found, *(found[:i] for i in range(len(found) - 1, 0, -1) if found[i] in " .-")]
+
+
+def shorter_card(found: str, alone: bool) -> list[str]:
+    """Among further groups, all groups of a card but the last have four digits
+    or more. Otherwise some part of most rows of small numbers would be valid."""
+    return [form for form in shorter(found, alone)
+            if alone and form == found or re.fullmatch(r"(?:\d{4,}[ -])*\d+", form)]
+
+
+def shorter_iban(found: str, alone: bool) -> list[str]:
+    """The form that has the length of its country's IBANs comes first."""
+    return sorted(shorter(found, alone), key=lambda form: len(form.replace(" ", "")) != IBAN_LENGTHS.get(form[:2]))
+
+
+#: Kinds of personal data: pattern; the values that a match may begin with, in the
+#: order to try, given the match and whether no earlier match overlaps it; and the
+#: function that validates and replaces. Undivided card numbers go first, so groups
+#: beside them are not taken for a part.
+KINDS: dict[str, tuple[str, Callable[[str, bool], list[str]], Callable[[str, Permutation], str | None]]] = {
+    "email": (r"(?<![\w.%+-])[\w.%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}", whole, email),
+    "iban": (r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", shorter_iban, bank_account),
+    "ip": (r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)", whole, address),
+    "date": (r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{1,2}([/.-])\d{1,2}\1\d{4})(?![\w/-]|\.\d)",
+             whole, date),
+    "ssn": (r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", whole, social_security),
     "phone": (r"(?<![\w+])(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\w)"
-              r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\w)", phone),
-    "card": (r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w|\.\d)", card),
+              r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\w)", shorter, phone),
+    "card": (r"(?<![\w.])\d{13,19}(?!\w|\.\d)", whole, card),
+    "card in groups": (r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w|\.\d)", shorter_card, card),
 }
 
 
@@ -183,28 +220,34 @@ class Pseudonyms:
 
     def __init__(self, key: str):
         self.permute, self.found = Permutation(key), 0
-        self.kinds = [(re.compile(pattern, re.ASCII), replace) for pattern, replace in KINDS.values()]
+        self.kinds = [(re.compile(pattern, re.ASCII), *rest) for pattern, *rest in KINDS.values()]
 
     def text(self, text: str) -> str:
         """``text`` with every validated value replaced. Values are looked for
-        kind by kind, and what one kind replaced is not looked at again."""
+        kind by kind, and what one kind replaced is not looked at again. Where
+        no form of a match is valid, another value may begin within it."""
         if "@" not in text and not _DIGIT(text):
             return text
         parts = [text]
-        for pattern, replace in self.kinds:
+        for pattern, forms, replace in self.kinds:
             cut = []
             for i, part in enumerate(parts):
                 if i % 2:
                     cut.append(part)
                     continue
-                at = 0
-                for match in pattern.finditer(part):
-                    new = replace(match[0], self.permute)
-                    if new is not None:
-                        cut += [part[at:match.start()], new]
-                        at = match.end()
-                        self.found += 1
-                cut.append(part[at:])
+                at = done = seen = 0
+                while match := pattern.search(part, at):
+                    start = match.start()
+                    at = start + 1
+                    for form in forms(match[0], start >= seen):
+                        new = replace(form, self.permute)
+                        if new is not None:
+                            cut += [part[done:start], new]
+                            at = done = start + len(form)
+                            self.found += 1
+                            break
+                    seen = match.end()
+                cut.append(part[done:])
             parts = cut
         return "".join(parts)
 

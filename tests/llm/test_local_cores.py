@@ -96,6 +96,23 @@ def test_invalid_values_and_other_numbers_stay():
     assert luhn_digit(card[:-1]) == card[-1]
 
 
+# Numbers made up for the test, as public examples of their formats.
+@pytest.mark.parametrize(("before", "value", "after"), [
+    ("", "4111111111111111", " 123"), ("", "4111111111111111", " 12/26"), ("", "4111 1111 1111 1111", " 12/26"),
+    ("", "ES91 2100 0418 4502 0005 1332", " BIC"), ("", "ES91 2100 0418 4502 0005 1332", " CODE AB"),
+    ("12 ", "4111111111111111", ""), ("1 ", "4111-1111-1111-1111", " 12"), ("AB12 ", "DE89370400440532013000", " BIC"),
+    ("", "+49 1512 3456 789", " 2024 2025")])
+def test_values_among_other_groups_get_their_own_pseudonym(before, value, after):
+    names = Pseudonyms("key")
+    alone = names.text(value)
+    assert alone != value and names.text(before + value + after) == before + alone + after
+
+
+def test_rows_of_small_numbers_stay():
+    text = "12 15 18 22 25 31 35 40 42 48 51 57 60 66 71 75 83 88 90 97"
+    assert Pseudonyms("key").text(text) == text
+
+
 def test_one_day_has_one_pseudonym():
     year, month, day = Pseudonyms("key").text("2020-02-09").split("-")
     assert Pseudonyms("key").text("09.02.2020") == f"{day}.{month}.{year}"
