@@ -29,11 +29,11 @@ RANKED_TOGETHER = 1 << 16
 
 
 def cut(docs: DataFrame, vocabulary: bytes, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID,
-        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        id_col: str = "doc_id", text_col: str = "text", id_type: str = "<u4") -> DataFrame:
     """``(id, piece, start, length, ids)`` rows: each document's token ids and
     the end id, cut into pieces of ``capacity`` tokens where it is longer; the
-    first piece takes the remainder. ``ids`` are packed little-endian unsigned
-    32-bit integers. A null text counts as empty: one piece with the end id."""
+    first piece takes the remainder. ``ids`` are packed integers of ``id_type``,
+    by default little-endian unsigned 32-bit. A null text counts as empty: one piece with the end id."""
 
     def start():
         encode = Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=parse_ranks(vocabulary),
@@ -42,7 +42,7 @@ def cut(docs: DataFrame, vocabulary: bytes, capacity: int = SEQUENCE_TOKENS, end
         def convert(batch: pa.RecordBatch) -> dict:
             row, piece, starts, lengths, packed = [], [], [], [], []
             for i, text in enumerate(batch.column(1)):
-                ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
+                ids = np.array([*encode(text.as_py() or ""), end_id], id_type)
                 stops = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                 for k, stop in enumerate(stops):
                     begin = stops[k - 1] if k else 0
@@ -161,12 +161,25 @@ def pack(pieces: DataFrame, order: list[str], capacity: int = SEQUENCE_TOKENS) -
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Where every piece of every document lies in the packed sequences, with a
-    checksum of its token ids."""
-    pieces = cut(docs, vocabulary_bytes("byte_bpe_50k.tiktoken")).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(checkpointed(pieces), ["doc_id", "piece", "ids_crc32"])
+    """Every piece of every document with its token ids and where it lies in the
+    packed sequences. The vocabulary's ids fit in 16 bits, so they are stored and
+    shuffled in that form, and widened to 32 bits at the end."""
+    pieces = checkpointed(cut(docs, vocabulary_bytes("byte_bpe_50k.tiktoken"), id_type="<u2"))
+    packed = pack(pieces, ["doc_id", "piece", "ids"])
+
+    def start():
+        def convert(batch: pa.RecordBatch) -> dict:
+            columns = dict(zip(batch.schema.names, batch.columns, strict=True))
+            wide = [np.frombuffer(ids.as_buffer(), "<u2").astype("<u4").tobytes() for ids in columns["ids"]]
+            return columns | {"ids": pa.array(wide, pa.binary())}
+
+        return convert
+
+    return map_batches(packed, start, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in packed.schema.fields))
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into training sequences."""
-    return pack_documents(documents(spark, root))
+    """Where the pieces of all documents lie in the training sequences, with a
+    checksum of their token ids."""
+    return (pack_documents(documents(spark, root))
+            .select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sparkmart.llm.byte_bpe import decode, encode
 from sparkmart.llm.common import vocabulary_bytes
 from sparkmart.llm.line_dedup import delete_repeated_runs
-from sparkmart.llm.packing import cut, pack
+from sparkmart.llm.packing import cut, pack, pack_documents
 from sparkmart.llm.pseudonyms import pseudonymize
 from sparkmart.llm.quality_rules import STATISTICS, fit, judge, keep_good_documents, text_statistics
 from sparkmart.llm.simhash_dedup import keep_one_per_group, near_duplicates
@@ -100,6 +100,16 @@ def test_encoding_round_trip_and_packing(docs, empty):
     assert pack(checkpointed(cut(empty, vocabulary).drop("ids")), ["doc_id", "piece"]).count() == 0
 
 
+def test_packed_documents_keep_their_tokens(docs):
+    vocabulary = vocabulary_bytes("byte_bpe_50k.tiktoken")
+    tokens = {}
+    for row in pack_documents(docs.where("doc_id is not null").distinct()).orderBy("doc_id", "piece").collect():
+        assert len(row.ids) == 4 * row.length
+        tokens[row.doc_id] = tokens.get(row.doc_id, b"") + row.ids
+    whole = encode(docs, vocabulary).where("doc_id is not null").collect()
+    assert tokens == {r.doc_id: bytes(r.token_ids) + bytes(4) for r in whole}
+
+
 def test_counts_pseudonyms_and_scores_keep_every_row(spark, docs, empty):
     model = vocabulary_bytes("piece_bpe_32k.model")
     counts = {r.doc_id: r.n_words for r in count_tokens(docs, model).collect()}
