@@ -45,18 +45,16 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     counted = split.select(
         *kept, "word_chars", "n_symbols", F.size("_words").cast("long").alias("n_words"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.transform("_words", lambda word: F.xxhash64(word)).alias("_hashes"),
-        F.length(F.bin(F.size("_words").cast("long"))).alias("_bits"))
+        F.transform("_words", lambda word: F.xxhash64(word)).alias("_hashes"))
     windows = counted.select(
-        *kept, "n_words", "word_chars", "n_symbols", "n_dup_lines", "_bits",
-        F.expr("if(n_words < 3, array(), sort_array(transform(sequence(0, int(n_words) - 3), i -> shiftleft("
-               "xxhash64(_hashes[i], _hashes[i + 1], _hashes[i + 2]), _bits) | i)))").alias("_windows"))
+        *kept, "n_words", "word_chars", "n_symbols", "n_dup_lines",
+        F.expr("if(n_words < 3, array(), sort_array(transform(sequence(0, int(n_words) - 3), i -> struct("
+               "xxhash64(_hashes[i], _hashes[i + 1], _hashes[i + 2]) as hash, i as at))))").alias("_windows"))
     repeated = windows.select(
         *kept, *STATISTICS[:4],
         F.expr("filter(transform(_windows, (x, k) -> if("
-               "shiftright(x, _bits) <=> shiftright(get(_windows, k - 1), _bits)"
-               " or shiftright(x, _bits) <=> shiftright(get(_windows, k + 1), _bits),"
-               " x & (shiftleft(1L, _bits) - 1), null)), x -> x is not null)").alias("_starts"))
+               "x.hash <=> get(_windows, k - 1).hash or x.hash <=> get(_windows, k + 1).hash,"
+               " x.at, null)), x -> x is not null)").alias("_starts"))
     return repeated.select(
         *kept, *STATISTICS[:4],
         F.expr("size(array_distinct(flatten(transform(_starts, x -> array(x, x + 1, x + 2)))))").cast("long")

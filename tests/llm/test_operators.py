@@ -50,6 +50,13 @@ def test_statistics_by_counting(docs):
                                                 len(lines) - len(set(lines)), len(repeated)]
 
 
+def test_long_texts_have_no_false_repeats(spark):
+    # Made-up words: the hashes of these two windows share their low 48 bits.
+    text = " ".join(["a x3305 x1751 a x6223 x1024", *(f"w{i}" for i in range(40_000))])
+    found = text_statistics(spark.createDataFrame([(text,), (f"{text} w7 w8 w9",)], "text string"))
+    assert sorted(r.n_repeat_words for r in found.collect()) == [0, 6]
+
+
 def test_outliers_go_and_ordinary_documents_stay(spark, empty):
     plain = [(i, " ".join(f"{'abcdefgh'[:3 + (i + j) % 5]}{j}" for j in range(60 + i % 40)), "en", "s") for i in range(120)]
     junk = [(1000 + i, " ".join(f"###{j}$$$" for j in range(80)), "en", "s") for i in range(10)]
