@@ -76,7 +76,8 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec_id", vect
     the ``k`` other ids of greatest inner product, ties to the smaller id; all if
     there are fewer. ``vector_col`` holds arrays of longs whose products fit in
     a long. Rows with a null id, vector or element take no part; shorter vectors
-    count as padded with zeros. A repeated id is no candidate for itself."""
+    count as padded with zeros. A repeated id is no candidate for itself,
+    and a repeated query row is answered once."""
     vector = F.col(vector_col)
     whole = F.col(id_col).isNotNull() & vector.isNotNull() & ~F.exists(vector, lambda x: x.isNull())
     valid = vectors.where(F.coalesce(whole, F.lit(False)))
@@ -112,7 +113,7 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec_id", vect
         return rows.select("*", F.pmod(F.xxhash64("id", "v"), F.lit(n_own).cast("long")).alias(own),
                            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_other - 1).cast("long"))).alias(other))
 
-    queries = dealt(table.where("is_query"), "_q", n_query_blocks, "_b", n_blocks)
+    queries = dealt(table.where("is_query").dropDuplicates(["id", "v"]), "_q", n_query_blocks, "_b", n_blocks)
     candidates = dealt(table, "_b", n_blocks, "_q", n_query_blocks)
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:

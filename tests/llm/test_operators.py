@@ -152,3 +152,5 @@ def test_top_matches_with_ties_and_odd_vectors(spark):
     found = top_k(vectors, F.col("vec_id") == 0, k=3).orderBy("rank").collect()
     assert [(r.vec_id, r.score) for r in found] == [(2, 5), (6, 5), (1, 3)]
     assert top_k(vectors.where("false"), F.col("vec_id") == 0).count() == 0
+    repeated = vectors.union(vectors.where("vec_id = 0"))
+    assert top_k(repeated, F.col("vec_id") == 0, k=3).orderBy("rank").collect() == found
