@@ -27,12 +27,18 @@ def vocabulary_bytes(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
+def map_partitions(frame: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                   schema: str) -> DataFrame:
+    """Turn each partition's stream of Arrow batches into another. Python workers
+    look for this package where it lies on the submitting machine; where executors
+    do not have it there, it has to be sent with the job (``--py-files``)."""
+    frame.sparkSession.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
+    return frame.mapInArrow(run, schema)
+
+
 def map_batches(frame: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], dict]], schema: str) -> DataFrame:
     """Map Arrow batches. ``start`` runs once per task and returns the function
-    that turns a batch into the columns of ``schema``. Python workers look for
-    this package where it lies on the submitting machine; where executors do not
-    have it there, it has to be sent with the job (``--py-files``)."""
-    frame.sparkSession.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
+    that turns a batch into the columns of ``schema``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         convert = start()
@@ -40,7 +46,7 @@ def map_batches(frame: DataFrame, start: Callable[[], Callable[[pa.RecordBatch],
             if batch.num_rows:
                 yield pa.RecordBatch.from_pydict(convert(batch))
 
-    return frame.mapInArrow(run, schema)
+    return map_partitions(frame, run, schema)
 
 
 def free_name(frame: DataFrame, wanted: str) -> str:
