@@ -80,7 +80,10 @@ def snapshot_apply(history: DataFrame, src: DataFrame, keys: Sequence[str], chec
 
 def next_run_calendar(spark: SparkSession, runs: list) -> tuple[DataFrame, dt.date, dt.date]:
     """Rows (day, next_run): the first run whose landing date is on or after
-    ``day``, for every day between the first and last landing date."""
+    ``day``, for every day between the first and last landing date. Without runs
+    there are no days, and the bounds stand for nothing."""
+    if not runs:
+        return spark.createDataFrame([], "day date, next_run int"), dt.date.max, dt.date.min
     dates = [(r, d) for r, d, _ in runs]
     first, last = dates[0][1], dates[-1][1]
     rows, i = [], 0
@@ -93,11 +96,11 @@ def next_run_calendar(spark: SparkSession, runs: list) -> tuple[DataFrame, dt.da
     return spark.createDataFrame(rows, "day date, next_run int"), first, last
 
 
-def replay_dimension_history(spark: SparkSession, stg: DataFrame, runs: list, key: str,
-                             check_cols: Sequence[str], payload: Sequence[str]) -> DataFrame:
-    """History left by one snapshot run per landing run over the current
-    dimension of staged rows (``stg``: non-NULL ``key``, ``signup_date``,
-    ``landed_at``, and ``payload`` columns).
+def dimension_winners(spark: SparkSession, stg: DataFrame, runs: list, key: str,
+                      payload: Sequence[str]) -> DataFrame:
+    """The current dimension's row per ``key`` at every run where it may change:
+    ``key``, ``run_no``, ``as_of`` and ``payload``. ``stg`` holds staged rows with a
+    non-NULL ``key``, ``signup_date``, ``landed_at`` and the payload.
 
     The dimension's winner per key at run r is the greatest of the best
     dated row landed so far and the best undated row, whose date counts as the
@@ -145,7 +148,18 @@ def replay_dimension_history(spark: SparkSession, stg: DataFrame, runs: list, ke
         F.lit(None).cast("date").alias("signup_date"), *[F.col(f"U.{c}").alias(c) for c in rest]))
     winner = F.greatest(F.col("N"), u_full)
     win = cum.select(key, "run_no", "as_of", winner.alias("w"))
-    flat = win.select(key, "run_no", "as_of", *[F.col(f"w.{c}").alias(c) for c in payload])
+    return win.select(key, "run_no", "as_of", *[F.col(f"w.{c}").alias(c) for c in payload])
+
+
+def replay_dimension_history(spark: SparkSession, stg: DataFrame, runs: list, key: str,
+                             check_cols: Sequence[str], payload: Sequence[str]) -> DataFrame:
+    """History left by one snapshot run per landing run over the current dimension
+    of staged rows (see ``dimension_winners``)."""
+    return history_of(dimension_winners(spark, stg, runs, key, payload), key, check_cols, payload)
+
+
+def history_of(flat: DataFrame, key: str, check_cols: Sequence[str], payload: Sequence[str]) -> DataFrame:
+    """The versions that open and close as the winners in ``flat`` change."""
     by_run = Window.partitionBy(key).orderBy("run_no")
     changed = None
     for c in check_cols:

@@ -39,8 +39,8 @@ def ingest_build_results(spark: SparkSession, root: str, target: str | None = No
     nothing) and return the table's rows."""
     target = target or fresh_path(spark, "run_results")
     rows = R.flatten_run_results(tables.build_artifacts(spark, root), ["path"])
-    audit_append(rows, target, ["path", "item_index"], as_of)
-    return spark.read.parquet(target).select(*R.RUN_RESULT_COLUMNS)
+    added = audit_append(rows, target, ["path", "item_index"], as_of)
+    return spark.read.schema(added.schema).parquet(target).select(*R.RUN_RESULT_COLUMNS)
 
 
 def ingest_scan_results(spark: SparkSession, root: str, target: str | None = None,
@@ -103,8 +103,8 @@ def validation_summary_per_run(spark: SparkSession, root: str, target: str | Non
     ends = (reduce(DataFrame.unionByName, files).where(F.col("run_id").isNotNull())
             .groupBy("run_id").agg(F.max("written_at").alias("at")))
     summary = P.validation_summary(run_results(spark, root), check_results(spark, root), ends)
-    audit_append(summary, target, ["run_id", "validation_type"], as_of)
-    return spark.read.parquet(target).select("run_id", *P.SUMMARY_COLUMNS)
+    added = audit_append(summary, target, ["run_id", "validation_type"], as_of)
+    return spark.read.schema(added.schema).parquet(target).select("run_id", *P.SUMMARY_COLUMNS)
 
 
 def latest_summaries(spark: SparkSession, root: str, k: int = 2) -> DataFrame:

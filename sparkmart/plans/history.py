@@ -13,12 +13,12 @@ from sparkmart.functions.clean import ntz_literal
 from sparkmart.operators.history import replay_dimension_history
 from sparkmart.operators.versions import landing_runs
 from sparkmart.plans import models as M
+from sparkmart.plans.stored_marts import HISTORY_PAYLOAD, first_history, new_runs, snapshot_day, stored_history
 from sparkmart.plans.warehouse import transactions_fact
 from sparkmart.session import fresh_path
-from sparkmart.sources import tables
-from sparkmart.sources.storage import materialize_table
+from sparkmart.sources import tables as sources
+from sparkmart.sources.commits import TableSet
 
-HISTORY_PAYLOAD = ("full_name", "first_name", "last_name", "email", "region", "signup_date")
 HISTORY_COLUMNS = ("customer_id", *HISTORY_PAYLOAD, "ingestion_ts", "scd_id", "updated_at", "valid_from",
                    "valid_to")
 POINT_IN_TIME = dt.datetime(2024, 6, 30, 12, 0, 0)
@@ -27,18 +27,33 @@ POINT_IN_TIME = dt.datetime(2024, 6, 30, 12, 0, 0)
 def customer_history(spark: SparkSession, root: str) -> DataFrame:
     """Every customer version left by one snapshot run per landing day (run
     at the day after the landing date, over the dimension's winners)."""
-    raw = tables.raw_customers(spark, root)
+    raw = sources.raw_customers(spark, root)
     runs = [tuple(r) for r in landing_runs(raw).orderBy("run_no").collect()]
     stg = M.stage_customers(raw, DEFAULT_AS_OF).where(F.col("customer_id").isNotNull()).drop("ingestion_ts")
     history = replay_dimension_history(spark, stg, runs, "customer_id", M.TRACKED_COLUMNS, HISTORY_PAYLOAD)
     return history.select(*HISTORY_COLUMNS)
 
 
-def snapshot_customer_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Type-2 customer history: a version closes and reopens when first or
-    last name, email or region changes. The history is stored at ``target``."""
-    target = target or fresh_path(spark, "customers_snapshot")
-    return materialize_table(customer_history(spark, root), target)
+def snapshot_customer_history(spark: SparkSession, root: str, target: str | None = None,
+                              through: dt.date | None = None) -> DataFrame:
+    """Type-2 customer history: a version closes and reopens when first or last name,
+    email or region changes.
+
+    The history stored at ``target`` takes one snapshot per landing day that it does
+    not include yet, up to ``through``. A run appends the versions that it closes, and
+    commits as a whole; without new landing days nothing is written."""
+    tables = TableSet(spark, target or fresh_path(spark, "customers_snapshot"))
+    raw = sources.raw_customers(spark, root)
+    runs, first = new_runs(tables, raw, through=through)
+    if runs and first:
+        first_history(tables, raw.where(F.col("landed_at") < ntz_literal(runs[-1][2])), runs)
+        tables.commit(last_run=runs[-1][1].isoformat())
+    else:
+        for _, run_date, as_of in runs:
+            seen = M.stage_customers(raw.where(F.col("landed_at") < ntz_literal(as_of)), as_of)
+            snapshot_day(tables, M.current_customers(seen, as_of), as_of)
+            tables.commit(last_run=run_date.isoformat())
+    return stored_history(tables)
 
 
 def customers_as_of_time(spark: SparkSession, root: str, t: dt.datetime = POINT_IN_TIME) -> DataFrame:

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from sparkmart.config import DEFAULT_AS_OF, FRESHNESS_LIMIT_SECONDS, LATE_DATA_LOOKBACK_DAYS
 from sparkmart.functions.clean import ntz_literal
-from sparkmart.operators.incremental import merge_into_partitions, month_of, replay_daily_loads, replay_writes
+from sparkmart.operators.incremental import month_of, replay_writes
+from sparkmart.operators.keyed_parts import upsert_parts
 from sparkmart.operators.versions import explode_validity, key_versions, landing_runs
 from sparkmart.plans.models import FACT_COLUMNS, STAGE_TRANSACTION_ORDER, clean_transactions
+from sparkmart.plans.stored_marts import FACT, first_fact, load_fact_day, new_runs
 from sparkmart.plans.warehouse import transactions_fact
 from sparkmart.session import checkpointed, fresh_path
 from sparkmart.sources import tables
-from sparkmart.sources.storage import materialize_table, stored
+from sparkmart.sources.commits import TableSet
 
 
 def transaction_versions(spark: SparkSession, root: str):
@@ -31,23 +33,27 @@ def transaction_versions(spark: SparkSession, root: str):
     return runs_df, runs, versions
 
 
-def incremental_load_transactions_fact(spark: SparkSession, root: str,
-                                       days: int = LATE_DATA_LOOKBACK_DAYS, target: str | None = None) -> DataFrame:
-    """The fact after one incremental run per landing day (first run loads
-    everything, later runs only rows on or after the watermark, upserting by
-    transaction id); ``ingestion_ts`` is the as_of of the run that last wrote
-    the row.
+def incremental_load_transactions_fact(spark: SparkSession, root: str, days: int = LATE_DATA_LOOKBACK_DAYS,
+                                       target: str | None = None, through: dt.date | None = None) -> DataFrame:
+    """The fact after one incremental run per landing day (the first loads
+    everything, later ones only rows on or after the watermark, upserting by
+    transaction id); ``ingestion_ts`` is the as_of of the run that last wrote the row.
 
-    The fact is stored by transaction month at ``target`` and the runs'
-    watermarks and loaded row counts beside it in ``<target>_runs``."""
-    target = target or fresh_path(spark, "fact_transactions")
-    _, runs, versions = transaction_versions(spark, root)
-    final, run_log = replay_daily_loads(spark, versions, runs, "transaction_id", "transaction_date", days)
-    fact = final.select(
-        "transaction_id", "customer_id", F.col("amount_clean").alias("amount"), "transaction_date", "status",
-        "is_success", F.col("as_of").alias("ingestion_ts")).withColumn("txn_month", month_of("transaction_date"))
-    materialize_table(run_log, target.rstrip("/") + "_runs")
-    return materialize_table(fact, target, partition_by=["txn_month"]).select(*FACT_COLUMNS)
+    The fact stored at ``target`` takes every landing day that it does not include
+    yet, up to ``through``. A new day rewrites only the months that hold its rows or old
+    rows of its transactions, and commits as a whole together with its watermark and
+    number of rows; without new landing days nothing is written."""
+    stored_fact = TableSet(spark, target or fresh_path(spark, "fact_transactions"))
+    raw = tables.raw_transactions(spark, root)
+    runs, first = new_runs(stored_fact, raw, through=through)
+    if runs and first:
+        first_fact(stored_fact, raw.where(F.col("landed_at") < ntz_literal(runs[-1][2])), runs, days)
+        stored_fact.commit(last_run=runs[-1][1].isoformat())
+    else:
+        for _, run_date, as_of in runs:
+            load_fact_day(stored_fact, raw, run_date, as_of, days)
+            stored_fact.commit(last_run=run_date.isoformat())
+    return stored_fact.read("fact_transactions", FACT)
 
 
 def freshness_history(spark: SparkSession, root: str) -> DataFrame:
@@ -136,17 +142,21 @@ def repair_transactions_fact(spark: SparkSession, root: str, as_of: dt.datetime
     stored there, the daily loads are run first. Rows that agree are not
     touched, so a second repair finds nothing to do."""
     target = target or fresh_path(spark, "fact_transactions")
-    if not stored(spark, target):
+    stored_fact = TableSet(spark, target)
+    if not stored_fact.number:
         incremental_load_transactions_fact(spark, root, target=target)
-    fact = spark.read.schema(FACT_STORE_SCHEMA).option("basePath", target).parquet(target)
+        stored_fact = TableSet(spark, target)
+    fact = stored_fact.read("fact_transactions", FACT)
     values = ("customer_id", "amount", "transaction_date", "status", "is_success")
     held = fact.select(F.col("transaction_id").alias("held_id"), F.struct(*values).alias("old"))
     full = transactions_fact(spark, root, as_of)
     repairs = checkpointed(
         full.join(held, full["transaction_id"].eqNullSafe(held["held_id"]), "left")
         .where(~F.struct(*values).eqNullSafe(F.col("old"))).drop("held_id"))
-    merge_into_partitions(spark, target, repairs.withColumn("txn_month", month_of("transaction_date")),
-                          ["transaction_id"], "txn_month", FACT_STORE_SCHEMA)
+    if not repairs.isEmpty():
+        upsert_parts(stored_fact, "fact_transactions", repairs.select(*FACT_COLUMNS), FACT, "transaction_id",
+                     month_of("transaction_date"))
+        stored_fact.commit()
     return repairs.select(
         "transaction_id", F.when(F.col("old").isNull(), "inserted").otherwise("replaced").alias("repair"),
         *(F.col(f"old.{c}").alias(f"old_{c}") for c in ("amount", "transaction_date", "status")), *values)

@@ -78,7 +78,7 @@ def test_repair_makes_the_stored_fact_complete(spark, folder, scratch):
         old = target.get(r.transaction_id) or dict.fromkeys(VALUES)
         assert (r.old_amount, r.old_transaction_date, r.old_status) == tuple(old[c] for c in VALUES[1:4])
     columns = [c for c in warehouse.transactions_fact(spark, folder).columns if c != "ingestion_ts"]
-    stored = spark.read.schema(loads.FACT_STORE_SCHEMA).option("basePath", scratch).parquet(scratch)
+    stored = loads.incremental_load_transactions_fact(spark, folder, target=scratch)
     assert Counter(stored.select(columns).collect()) == Counter(warehouse.transactions_fact(spark, folder).select(columns).collect())
     assert loads.repair_transactions_fact(spark, folder, target=scratch).count() == 0
 
