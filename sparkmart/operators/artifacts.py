@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.config import LOG_SKIP_MARKERS, LOG_STATUSES, LOG_TABLE_MARKER
@@ -74,47 +74,75 @@ def scan_documents(files: DataFrame) -> DataFrame:
     return one_document_per(parsed_documents(files), "scan_id")
 
 
+def _scan_times(session_tz: str) -> list[Column]:
+    """When a scan started and ended."""
+    return [A.utc_timestamp(A.text_or(F.col("doc"), f"$.{field}", None), session_tz).alias(name) for field, name in
+            (("scanStartTimestamp", "scan_start_timestamp"), ("scanEndTimestamp", "scan_end_timestamp"))]
+
+
+def _check_fields(item: Column) -> dict[str, Column]:
+    """Audit columns of a ``checks[]`` element."""
+    diag = A.json_field(item, "$.diagnostics")
+    return {
+        "table_name": A.text_or(item, "$.table", "unknown"), "check_name": A.text_or(item, "$.name", "unknown"),
+        "check_type": A.text_or(item, "$.type", "generic"), "check_status": A.map_outcome(A.text_or(item, "$.outcome", None)),
+        "check_value": F.coalesce(A.json_text(A.json_field(item, "$.diagnostics.value")), F.lit("")),
+        "check_diagnostics": F.coalesce(F.when(~A.is_json_null(diag), F.to_json(diag)), F.lit("{}")),
+        "check_location_file": A.text_or(item, "$.location.filePath", ""),
+        "check_location_line": A.number_or(item, "$.location.line", "int", 0),
+        "check_location_col": A.number_or(item, "$.location.col", "int", 0)}
+
+
+def _metric_fields(item: Column) -> dict[str, Column]:
+    """Audit columns of a ``metrics[]`` element, its identity split into table
+    (part 2) and column (part 3)."""
+    identity = A.text_or(item, "$.identity", "")
+    return {
+        "metric_name": A.text_or(item, "$.metricName", ""), "metric_value": A.text_or(item, "$.value", ""),
+        "table_name": F.coalesce(A.split_identity_part(identity, 2), F.lit("unknown")),
+        "column_name": A.split_identity_part(identity, 3)}
+
+
 def flatten_scan_checks(docs: DataFrame, session_tz: str) -> DataFrame:
     """One audit row per ``checks[]`` element of readable scan documents."""
     items = docs.select(
-        "scan_id", F.col("written_at").alias("scan_timestamp"),
-        A.utc_timestamp(A.text_or(F.col("doc"), "$.scanStartTimestamp", None), session_tz)
-        .alias("scan_start_timestamp"),
-        A.utc_timestamp(A.text_or(F.col("doc"), "$.scanEndTimestamp", None), session_tz)
-        .alias("scan_end_timestamp"),
+        "scan_id", F.col("written_at").alias("scan_timestamp"), *_scan_times(session_tz),
         F.posexplode(F.try_variant_get("doc", "$.checks", "array<variant>")).alias("item_index", "item"))
-    item = F.col("item")
-    diag = A.json_field(item, "$.diagnostics")
-    value = A.json_field(item, "$.diagnostics.value")
-    return items.select(
-        "scan_id", F.col("item_index").cast("int"), F.lit("json").alias("source"),
-        "scan_start_timestamp", "scan_end_timestamp",
-        A.text_or(item, "$.table", "unknown").alias("table_name"),
-        A.text_or(item, "$.name", "unknown").alias("check_name"),
-        A.text_or(item, "$.type", "generic").alias("check_type"),
-        A.map_outcome(A.text_or(item, "$.outcome", None)).alias("check_status"),
-        F.coalesce(A.json_text(value), F.lit("")).alias("check_value"),
-        F.coalesce(F.when(~A.is_json_null(diag), F.to_json(diag)), F.lit("{}")).alias("check_diagnostics"),
-        A.text_or(item, "$.location.filePath", "").alias("check_location_file"),
-        A.number_or(item, "$.location.line", "int", 0).alias("check_location_line"),
-        A.number_or(item, "$.location.col", "int", 0).alias("check_location_col"),
-        "scan_timestamp")
+    fields = [column.alias(name) for name, column in _check_fields(F.col("item")).items()]
+    return items.select("scan_id", F.col("item_index").cast("int"), F.lit("json").alias("source"),
+                        "scan_start_timestamp", "scan_end_timestamp", *fields, "scan_timestamp")
 
 
 def flatten_scan_metrics(docs: DataFrame) -> DataFrame:
-    """One audit row per ``metrics[]`` element, its identity split into
-    table (part 2) and column (part 3)."""
+    """One audit row per ``metrics[]`` element of readable scan documents."""
     items = docs.select(
         "scan_id", F.col("written_at").alias("scan_timestamp"),
         F.posexplode(F.try_variant_get("doc", "$.metrics", "array<variant>")).alias("item_index", "item"))
-    identity = A.text_or(F.col("item"), "$.identity", "")
-    return items.select(
-        "scan_id", F.col("item_index").cast("int"),
-        A.text_or(F.col("item"), "$.metricName", "").alias("metric_name"),
-        A.text_or(F.col("item"), "$.value", "").alias("metric_value"),
-        F.coalesce(A.split_identity_part(identity, 2), F.lit("unknown")).alias("table_name"),
-        A.split_identity_part(identity, 3).alias("column_name"),
-        "scan_timestamp")
+    fields = [column.alias(name) for name, column in _metric_fields(F.col("item")).items()]
+    return items.select("scan_id", F.col("item_index").cast("int"), *fields, "scan_timestamp")
+
+
+#: Tables that scan documents feed, and the kind of row that only says which file a scan was read from.
+CHECKS, METRICS, READ = "check_results", "check_metrics", "scans"
+
+
+def scan_rows(docs: DataFrame, session_tz: str) -> DataFrame:
+    """Checks and metrics of readable scan documents from one pass over them: rows of
+    both ``kind``s with the columns of either table, and a row that names the file."""
+    def items(kind: str, field: str) -> Column:
+        found = F.coalesce(F.try_variant_get("doc", field, "array<variant>"), F.array().cast("array<variant>"))
+        return F.transform(found, lambda item, at: F.struct(F.lit(kind).alias("kind"), at.alias("item_index"), item.alias("item")))
+
+    read = F.array(F.struct(F.lit(READ).alias("kind"), F.lit(0).alias("item_index"), F.lit(None).cast("variant").alias("item")))
+    rows = docs.select("scan_id", "path", "digest", F.col("written_at").alias("scan_timestamp"), *_scan_times(session_tz),
+                       F.inline(F.concat(items(CHECKS, "$.checks"), items(METRICS, "$.metrics"), read)))
+    check, metric = _check_fields(F.col("item")), _metric_fields(F.col("item"))
+    fields = {name: F.when(F.col("kind") == CHECKS, column) for name, column in check.items()}
+    fields |= {name: F.when(F.col("kind") == METRICS, column).otherwise(fields.get(name)) if name in fields
+               else F.when(F.col("kind") == METRICS, column) for name, column in metric.items()}
+    return rows.select("kind", "scan_id", "item_index", F.lit("json").alias("source"), "scan_start_timestamp",
+                       "scan_end_timestamp", *(column.alias(name) for name, column in fields.items()), "scan_timestamp",
+                       "path", "digest")
 
 
 def parse_scan_logs(logs: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def next_run_calendar(spark: SparkSession, runs: list) -> tuple[DataFrame, dt.da
     ``day``, for every day between the first and last landing date. Without runs
     there are no days, and the bounds stand for nothing."""
     if not runs:
-        return spark.createDataFrame([], "day date, next_run int"), dt.date.max, dt.date.min
+        return spark.createDataFrame([], "day date, next_run int"), dt.date(1970, 1, 2), dt.date(1970, 1, 1)
     dates = [(r, d) for r, d, _ in runs]
     first, last = dates[0][1], dates[-1][1]
     rows, i = [], 0

@@ -13,8 +13,9 @@ from sparkmart.functions import artifacts as A
 from sparkmart.operators import artifacts as R
 from sparkmart.operators import reports as P
 from sparkmart.operators.sketches import approx_quantile
-from sparkmart.session import fresh_path
+from sparkmart.session import checkpointed, fresh_path
 from sparkmart.sources import tables
+from sparkmart.sources.commits import TableSet
 from sparkmart.sources.storage import audit_append, materialize_table
 
 
@@ -43,20 +44,55 @@ def ingest_build_results(spark: SparkSession, root: str, target: str | None = No
     return spark.read.schema(added.schema).parquet(target).select(*R.RUN_RESULT_COLUMNS)
 
 
-def ingest_scan_results(spark: SparkSession, root: str, target: str | None = None,
-                        as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Append scan checks to the ``check_results`` audit table and scan
-    metrics to ``check_metrics`` (next to it), each scan once, and return the
-    check rows. Rows from a scan's log stay stored when its document arrives
-    later, but only those of the document are returned."""
-    target = target or fresh_path(spark, "check_results")
-    audit_append(check_results(spark, root), target, ["scan_id", "source", "item_index"], as_of)
-    metrics = R.flatten_scan_metrics(R.scan_documents(tables.scan_artifacts(spark, root)))
-    audit_append(metrics, target.rstrip("/") + "_metrics", ["scan_id", "item_index"], as_of)
-    stored = spark.read.parquet(target).select(*R.CHECK_RESULT_COLUMNS)
-    documents = stored.where(F.col("source") == "json")
-    logs = stored.where(F.col("source") != "json").join(documents.select("scan_id").distinct(), "scan_id", "left_anti")
-    return documents.unionByName(logs)
+SCAN_ROWS = ("scan_id string, item_index int, source string, scan_start_timestamp timestamp_ntz, "
+             "scan_end_timestamp timestamp_ntz, table_name string, check_name string, check_type string, "
+             "check_status string, check_value string, check_diagnostics string, check_location_file string, "
+             "check_location_line int, check_location_col int, metric_name string, metric_value string, "
+             "column_name string, scan_timestamp timestamp_ntz, path string, digest bigint, generation bigint")
+
+
+def _newest_scans(audit: TableSet) -> DataFrame:
+    """The file that each scan was last read from."""
+    read = audit.read(R.READ, SCAN_ROWS).groupBy("scan_id").agg(F.max_by(F.struct("path", "digest", "generation"), "generation")
+                                                                .alias("file"))
+    return read.select("scan_id", "file.*")
+
+
+def stored_scan_rows(audit: TableSet, table: str) -> DataFrame:
+    """The rows of every scan's newest generation."""
+    return audit.read(table, SCAN_ROWS).join(_newest_scans(audit).select("scan_id", "generation"), ["scan_id", "generation"],
+                                             "left_semi")
+
+
+def ingest_scan_results(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Append scan checks to the ``check_results`` audit table and scan metrics to
+    ``check_metrics``, both under ``target``, and return the check rows.
+
+    A scan is read from its document, or from its console log while there is no
+    readable one. It is read again when that file is another one or has changed, as a
+    new generation that takes the place of the one before; nothing else is added.
+    Documents are parsed in one pass for both tables, which change together."""
+    audit = TableSet(spark, target or fresh_path(spark, "scan_results"))
+    files = R.parsed_documents(tables.scan_artifacts(spark, root)).where("is_object")
+    digest = F.xxhash64("body").alias("digest")
+    docs = files.groupBy("scan_id").agg(F.min_by(F.struct("path", "written_at", "doc", digest), "path").alias("file"))
+    rows = R.scan_rows(docs.select("scan_id", "file.*"), _tz(spark))
+    found = checkpointed(rows)
+    logs = R.one_log_per_scan(tables.scan_logs(spark, root)).join(
+        found.where(F.col("kind") == R.READ).select("scan_id"), "scan_id", "left_anti")
+    read_logs = logs.select(F.lit(R.READ).alias("kind"), "scan_id", "path", digest)
+    log_rows = R.log_check_rows(R.parse_scan_logs(logs)).withColumn("kind", F.lit(R.CHECKS))
+    found = found.unionByName(log_rows, allowMissingColumns=True).unionByName(read_logs, allowMissingColumns=True)
+    known = _newest_scans(audit).select("scan_id", "path", "digest")
+    changed = checkpointed(found.where(F.col("kind") == R.READ).join(known, ["scan_id", "path", "digest"], "left_anti")
+                           .select("scan_id"))
+    if not changed.isEmpty():
+        fresh = found.join(changed, "scan_id", "left_semi").withColumn("generation", F.lit(audit.number + 1).cast("bigint"))
+        written = audit.write(fresh, "scan_rows", F.col("kind"))
+        for table, folders in written.items():
+            audit.append(table, {"all": folders})
+        audit.commit()
+    return stored_scan_rows(audit, R.CHECKS).select(*R.CHECK_RESULT_COLUMNS)
 
 
 def parse_scan_logs(spark: SparkSession, root: str) -> DataFrame:
@@ -79,17 +115,32 @@ def malformed_artifacts(spark: SparkSession, root: str, target: str | None = Non
     return materialize_table(listed, target)
 
 
-def daily_validation_summary(spark: SparkSession, root: str, target: str | None = None,
-                             as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Per day, build and scan tallies, appended to the ``validation_summary``
-    audit table. A day whose tallies have changed is appended again, and its
-    newest row is the one returned."""
-    target = target or fresh_path(spark, "validation_summary")
+SUMMARIES = ("validation_type string, total_checks bigint, passed_checks bigint, failed_checks bigint, error_checks bigint, "
+             "validation_timestamp timestamp_ntz, generation bigint")
+
+
+def daily_validation_summary(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Per day, build and scan tallies, appended to the ``validation_summary`` audit
+    table under ``target``. A day whose tallies have changed is appended again, and its
+    newest row is the one returned; a day that lost all its rows gets one of zeros,
+    which is not."""
+    audit = TableSet(spark, target or fresh_path(spark, "validation_summary"))
+
+    def newest() -> DataFrame:
+        rows = audit.read("validation_summary", SUMMARIES).groupBy("validation_type", "validation_timestamp").agg(
+            F.max(F.struct("generation", *P.SUMMARY_COLUMNS)).alias("row"))
+        return rows.select(*(F.col("row")[c].alias(c) for c in P.SUMMARY_COLUMNS))
+
     summary = P.daily_summary(run_results(spark, root), check_results(spark, root))
-    audit_append(summary, target, list(P.SUMMARY_COLUMNS), as_of)
-    newest = spark.read.parquet(target).groupBy("validation_type", "validation_timestamp").agg(
-        F.max(F.struct("inserted_at", *P.SUMMARY_COLUMNS)).alias("row"))
-    return newest.select(*(F.col("row")[c].alias(c) for c in P.SUMMARY_COLUMNS))
+    day = ["validation_type", "validation_timestamp"]
+    emptied = newest().where("total_checks > 0").join(summary, day, "left_anti").select(
+        *day, *(F.lit(0).cast("bigint").alias(c) for c in P.SUMMARY_COLUMNS[1:5]))
+    changed = checkpointed(summary.join(newest(), list(P.SUMMARY_COLUMNS), "left_anti").unionByName(emptied))
+    if not changed.isEmpty():
+        rows = changed.withColumn("generation", F.lit(audit.number + 1).cast("bigint"))
+        audit.append("validation_summary", audit.write(rows.coalesce(1), "validation_summary"))
+        audit.commit()
+    return newest().where("total_checks > 0")
 
 
 def validation_summary_per_run(spark: SparkSession, root: str, target: str | None = None,

@@ -148,7 +148,9 @@ def raw_column_profile(spark: SparkSession, root: str) -> DataFrame:
             F.count("value").alias("distinct_values"),
             F.min(length).cast("int").alias("min_length"),
             F.max(length).cast("int").alias("max_length"))
-        parts.append(prof.select(F.lit(name).alias("table_name"), "*"))
+        # A table without rows still has its columns.
+        every = spark.createDataFrame([(c,) for c in df.columns], "column_name string").join(prof, "column_name", "left")
+        parts.append(every.fillna(0, ["rows", "nulls", "blanks", "distinct_values"]).select(F.lit(name).alias("table_name"), "*"))
     return parts[0].unionByName(parts[1])
 
 

@@ -271,6 +271,10 @@ def _check_type(c: str) -> str:
     return "string"
 
 
+SCAN_STREAM_SCHEMA = ("scan_id string, item_index int, source string, table_name string, check_name string, "
+                      "check_status string, check_value string, scan_timestamp timestamp_ntz")
+
+
 def scan_ingest(spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None,
                 max_files: int | None = None) -> DataFrame:
     """Ingest scan documents and console logs as their files arrive; a scan's
@@ -284,7 +288,8 @@ def scan_ingest(spark: SparkSession, root: str, target: str | None = None, check
     stream = docs.unionByName(logs)
     run_to_end(stream.writeStream.foreachBatch(_scan_batch(spark, target, spark.conf.get(
         "spark.sql.session.timeZone"))), checkpoint)
-    stored = spark.read.parquet(target)
-    return stored.where(F.col("item_index") >= 0).select(
+    rows = spark.read.schema(SCAN_STREAM_SCHEMA).parquet(target) if stored(spark, target) else spark.createDataFrame(
+        [], SCAN_STREAM_SCHEMA)
+    return rows.where(F.col("item_index") >= 0).select(
         "scan_id", "item_index", "source", "table_name", "check_name", "check_status", "check_value",
         "scan_timestamp")

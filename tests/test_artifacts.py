@@ -140,3 +140,31 @@ def test_every_document_of_a_run_counts_once(spark, scratch):
     for _ in range(2):
         rows = audit.ingest_build_results(spark, scratch, f"{scratch}/stored").collect()
         assert sorted(r.item_index for r in rows) == sorted([*range(n), *range(n)])
+
+
+def test_late_and_changed_scan_documents_replace_what_was_read(spark, tmp_path):
+    """The stored tables give the same rows as fresh ones, whatever was ingested before."""
+    from sparkmart.plans import audit
+    log = "[08:00:00] dim in warehouse\n[08:00:01] a [PASSED]\n[08:00:01] b [FAILED]\n[08:00:01] c [PASSED]\n"
+    three = {"checks": [{"name": f"c{i}", "outcome": "pass"} for i in range(3)], "metrics": [{"metricName": "m", "value": 1}]}
+    one = {"checks": [{"name": "only", "outcome": "fail"}]}
+    # Made-up landings, one after the other: a log; a document without checks; one with a check; an earlier path; new content.
+    steps = [[], [("b", {})], [("b", one)], [("a", three), ("b", one)], [("a", one), ("b", one)]]
+    schema = "scan_id string, run_id string, path string, written_at timestamp_ntz, body string"
+    target, summaries = f"{tmp_path}/audit", f"{tmp_path}/summaries"
+    for number, documents in enumerate(steps):
+        root = f"{tmp_path}/{number}"
+        spark.createDataFrame([("s", "r", path, T0, json.dumps(doc)) for path, doc in documents], schema).write.parquet(
+            f"{root}/scan_artifacts.parquet")
+        spark.createDataFrame([("s", "r", "log", T0, log)], schema).write.parquet(f"{root}/scan_logs.parquet")
+        spark.createDataFrame([], "run_id string, path string, written_at timestamp_ntz, body string").write.parquet(
+            f"{root}/build_artifacts.parquet")
+        for _ in range(2):
+            found = sorted(audit.ingest_scan_results(spark, root, target).collect())
+            assert found == sorted(audit.ingest_scan_results(spark, root).collect())
+            assert len(found) == [3, 0, 1, 3, 1][number]
+            tallies = audit.daily_validation_summary(spark, root, summaries).where("validation_type = 'scan'").collect()
+            assert [r.total_checks for r in tallies] == [[3], [], [1], [3], [1]][number]
+        stored = audit.TableSet(spark, target)
+        assert stored.number == number + 1
+        assert audit.stored_scan_rows(stored, "check_metrics").count() == [0, 0, 0, 1, 0][number]
