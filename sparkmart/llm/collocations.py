@@ -37,10 +37,10 @@ COVERED_PERCENT = 50
 REPORTED, UNKNOWN_LANGUAGE = 2000, "und"
 
 #: Phrases in a hash table before it bursts, and in a task's tries before subtrees go.
-TABLE_PHRASES, TRIE_PHRASES = 1 << 16, 1 << 20
+TABLE_PHRASES, TRIE_PHRASES = 1 << 15, 1 << 19
 
 #: Words that are counted at once, and bytes of distinct words that a task numbers.
-WORDS_AT_ONCE, VOCABULARY_BYTES = 1 << 18, 1 << 26
+WORDS_AT_ONCE, VOCABULARY_BYTES = 1 << 17, 1 << 24
 
 #: Bits of the map of frequent phrases: 8 MB.
 MAP_BITS = 26
