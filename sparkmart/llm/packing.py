@@ -134,9 +134,13 @@ def pack(pieces: DataFrame, order: list[str], capacity: int = SEQUENCE_TOKENS) -
     """``pieces`` with ``sequence_id`` and ``offset``: where each lies, gapless
     from 0, in as few sequences as best-two-fit needs. ``order`` names columns
     that tell the pieces apart; equal rows get places of their own. ``pieces``
-    is read several times and should be stored."""
+    is read several times and should be stored. A piece as long as a sequence fills
+    one by itself and is numbered where it lies, without a shuffle."""
+    full = pieces.where(F.col("length") == capacity)
+    pieces = pieces.where(F.col("length") < capacity)
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    places = Places(plan_sequences(counts, capacity))
+    patterns = plan_sequences(counts, capacity)
+    places = Places(patterns)
     groups = -(-max(counts.values(), default=1) // RANKED_TOGETHER)
     dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*order), F.lit(groups)))
     sizes = dealt.groupBy("length", "_group").agg(F.count("*").alias("_size"))
@@ -157,7 +161,10 @@ def pack(pieces: DataFrame, order: list[str], capacity: int = SEQUENCE_TOKENS) -
         return convert
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
-    return map_batches(ranked, start, f"{schema}, sequence_id long, offset long")
+    packed = map_batches(ranked, start, f"{schema}, sequence_id long, offset long")
+    shared = sum(times for _, times in patterns)
+    return packed.unionByName(full.select(*full.columns, (F.monotonically_increasing_id() + shared).alias("sequence_id"),
+                                          F.lit(0).cast("long").alias("offset")))
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
