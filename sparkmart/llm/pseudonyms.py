@@ -11,7 +11,9 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import ipaddress
+import logging
 import re
+import secrets
 import string
 from collections.abc import Callable
 from math import isqrt
@@ -22,9 +24,11 @@ from pyspark.sql import functions as F
 
 from sparkmart.llm.common import documents, free_name, map_batches
 
-#: Session setting that holds the secret key, and the key of trial runs without it.
+#: Session setting that holds the secret key, and the key of local trial runs without it.
 KEY_CONF, TRIAL_KEY = "spark.sparkmart.pseudonym.key", "trial key: set your own"
 
+log = logging.getLogger(__name__)
+
 ROUNDS = 10
 
 #: Days that count as dates of a person's records.
@@ -126,12 +130,16 @@ def address(text: str, permute: Permutation) -> str | None:
 
 
 def date(text: str, permute: Permutation) -> str | None:
-    """A calendar date; one day has one pseudonym however it is written."""
+    """A calendar date; one day has one pseudonym however it is written. A date that
+    ends in its year has the day first or, if there is no such day, the month."""
     parts = re.split(r"([-/.])", text)
-    order = (0, 2, 4) if len(parts[0]) == 4 else (4, 2, 0)
-    try:
-        day = dt.date(*(int(parts[i]) for i in order)).toordinal()
-    except ValueError:
+    for order in ((0, 2, 4),) if len(parts[0]) == 4 else ((4, 2, 0), (4, 0, 2)):
+        try:
+            day = dt.date(*(int(parts[i]) for i in order)).toordinal()
+            break
+        except ValueError:
+            continue
+    else:
         return None
     if not FIRST_DAY <= day <= LAST_DAY:
         return None
@@ -142,10 +150,9 @@ def date(text: str, permute: Permutation) -> str | None:
 
 
 def characters(text: str, permute: Permutation, label: str) -> str:
-    """``text`` with letters replaced by letters of their case and digits by
+    """``text`` with letters replaced by letters of their alphabet and digits by
     digits, permuted as one number; other characters stay."""
-    sets = [next((s for s in (string.digits, string.ascii_lowercase, string.ascii_uppercase) if c in s), c)
-            for c in text]
+    sets = [next((s for s in (string.digits, *ALPHABETS) if c in s), c) for c in text]
     value, size = 0, 1
     for c, among in zip(text, sets, strict=True):
         value, size = value * len(among) + among.index(c), size * len(among)
@@ -156,7 +163,10 @@ def characters(text: str, permute: Permutation, label: str) -> str:
     return "".join(reversed(out))
 
 
-_SHAPE = str.maketrans(string.ascii_letters, "a" * 26 + "A" * 26)
+#: Letters that stand for each other: English, accented Latin, Greek and Cyrillic.
+ALPHABETS = (string.ascii_lowercase, string.ascii_uppercase, "".join(chr(c) for c in range(0xDF, 0x100) if c != 0xF7),
+             "".join(map(chr, range(0x3B1, 0x3CA))), "".join(map(chr, range(0x430, 0x450))))
+_SHAPE = {ord(letter): letters[0] for letters in ALPHABETS for letter in letters}
 
 
 def email(text: str, permute: Permutation) -> str:
@@ -202,13 +212,14 @@ def shorter_iban(found: str, alone: bool) -> list[str]:
 #: function that validates and replaces. Undivided card numbers go first, so groups
 #: beside them are not taken for a part.
 KINDS: dict[str, tuple[str, Callable[[str, bool], list[str]], Callable[[str, Permutation], str | None]]] = {
-    "email": (r"(?<![\w.%+-])[\w.%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}", whole, email),
+    "email": (r"(?<![\w.%+\x80-\U0010FFFF-])[\w.%+\xC0-\uFFEF-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}", whole, email),
     "iban": (r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", shorter_iban, bank_account),
     "ip": (r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)", whole, address),
-    "date": (r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{1,2}([/.-])\d{1,2}\1\d{4})(?![\w/-]|\.\d)",
+    "date": (r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{1,2}([/.-])\d{1,2}\1\d{4})(?!(?!T\d\d:)[\w/-]|\.\d)",
              whole, date),
     "ssn": (r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", whole, social_security),
-    "phone": (r"(?<![\w+])(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\w)"
+    "phone": (r"(?<![\w+])(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!(?!x\d)\w)"
+              r"|(?<![\w+])(?<!\d )[2-9]\d\d \d{3} \d{4}(?!(?!x\d)\w| \d)"
               r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\w)", shorter, phone),
     "card": (r"(?<![\w.])\d{13,19}(?!\w|\.\d)", whole, card),
     "card in groups": (r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w|\.\d)", shorter_card, card),
@@ -279,8 +290,14 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", found_col: s
 
 
 def session_key(spark: SparkSession) -> str:
-    """The secret key of the session's pseudonyms."""
-    return spark.conf.get(KEY_CONF, TRIAL_KEY)
+    """The secret key of the session's pseudonyms. A cluster session without one gets
+    a random key, so nobody can reverse its pseudonyms, nor link them to a later session's."""
+    key = spark.conf.get(KEY_CONF, TRIAL_KEY if spark.sparkContext.master.startswith("local") else None)
+    if key is None:
+        log.warning("%s is not set: pseudonyms of this session will not match those of others", KEY_CONF)
+        key = secrets.token_hex(32)
+        spark.conf.set(KEY_CONF, key)
+    return key
 
 
 def without_personal_data(docs: DataFrame) -> DataFrame:

@@ -113,6 +113,14 @@ def test_rows_of_small_numbers_stay():
     assert Pseudonyms("key").text(text) == text
 
 
+@pytest.mark.parametrize("text", ["12/25/1990", "2020-02-09T10:00:00", "555 123 4567", "(555) 123-4567x12", "jané@example.com"])
+def test_common_ways_to_write_personal_data(text):
+    # Made-up values.
+    found = Pseudonyms("key").text(f"see {text} now")
+    shape = [c if not c.isalnum() else c.isdigit() for c in found[4:-4]]
+    assert text not in found and shape == [c if not c.isalnum() else c.isdigit() for c in text]
+
+
 def test_one_day_has_one_pseudonym():
     year, month, day = Pseudonyms("key").text("2020-02-09").split("-")
     assert Pseudonyms("key").text("09.02.2020") == f"{day}.{month}.{year}"
