@@ -25,6 +25,10 @@ TRACKING = "utm_[a-z]+|ref|fbclid|gclid"
 _WORDS = [f"_w{i}" for i in range(8)]
 
 
+#: Blocks of 64 bytes that may be sent to every task: 16 MB.
+BROADCAST_BLOCKS = 1 << 18
+
+
 def host_of(url: Column) -> Column:
     """Lower-case text between the first ``://`` and the path; else empty."""
     rest = F.regexp_extract(url, "(?s)^.*?://([^/?#]*)", 1)
@@ -91,12 +95,16 @@ def judge_pages(pages: DataFrame, listed: DataFrame, rules: dict[str, str] = RUL
     cut = cut.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     block_list = checkpointed(listed.select(canonical(F.col("url")).alias("_listed")).where("_listed <> ''").distinct())
     blocks, n_blocks = build_filter(block_list, "_listed")
-    looked_up = cut.where("rule is null and _url is not null").select("_url").distinct()
-    probed = looked_up.withColumn("_block", F.pmod(F.xxhash64("_url"), F.lit(n_blocks))).join(blocks, "_block")
+    # Pages are probed where they lie while the filter is small enough to send to every task.
+    send = F.broadcast if n_blocks <= BROADCAST_BLOCKS else lambda table: table
+    block = F.when(F.col("rule").isNull(), F.pmod(F.xxhash64("_url"), F.lit(n_blocks)))
+    probed = cut.withColumn("_block", block).join(send(blocks), "_block", "left")
+    possible = F.lit(True)
     for word, bits in zip(_WORDS, _bits(F.col("_url")), strict=True):
-        probed = probed.where(F.col(word).bitwiseAND(bits) == bits)
-    hits = probed.select("_url").join(block_list, F.col("_url") == F.col("_listed")).select("_listed")
-    judged = cut.join(hits, F.col("_url") == F.col("_listed"), "left")
+        possible &= F.coalesce(F.col(word).bitwiseAND(bits) == bits, F.lit(False))
+    probed = probed.select(*cut.columns, (F.col("_url").isNotNull() & possible).alias("_possible"))
+    hits = probed.where("_possible").join(block_list, F.col("_url") == F.col("_listed"), "left")
+    judged = hits.unionByName(probed.where("not _possible").withColumn("_listed", F.lit(None).cast("string")))
     is_listed = F.col("_listed").isNotNull()
     verdict = F.coalesce(F.create_map(*(F.lit(x) for rule in rules.items() for x in rule))[F.col("rule")],
                          F.when(is_listed, F.lit("block")).otherwise(F.lit("allow")))
