@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.llm.common import documents
-from sparkmart.session import checkpointed
+from sparkmart.session import checkpointed, fresh_path
 
 #: White space between words, and the characters that count as symbols.
 SPACES, SYMBOLS = " \t\n\x0b\f\r", "#*$%&|<>"
@@ -183,10 +183,13 @@ def judge(statistics: DataFrame, model: DataFrame, groups: tuple[str, ...] = ("l
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """``docs`` without those that the rules reject, all columns unchanged. The
-    statistics are taken twice, which is cheaper than shuffling the texts."""
-    model = fit(checkpointed(text_statistics(docs.select("lang", "source", "text"))))
+    documents are stored with their statistics, so these are computed once; fitting
+    reads the statistics alone."""
+    path = fresh_path(docs.sparkSession, "document-statistics")
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"), "lang", "source", "text")
-    return judge(text_statistics(rows), model).where("kept").select("_row.*")
+    text_statistics(rows).drop("text").write.parquet(path)
+    stored = docs.sparkSession.read.parquet(path)
+    return judge(stored, fit(stored.drop("_row"))).where("kept").select("_row.*")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
