@@ -3,7 +3,8 @@
 Documents that fail the quality rules go, repeated line runs are cut to their
 first copy, one document of every near-duplicate group stays, personal data gets
 pseudonyms, and what is left is packed into training sequences. Every stage is
-stored as Parquet and read again, so a stopped run loses one stage at most.
+stored as Parquet and read again, so a run that is started again with the same state
+folder after a stop repeats one stage at most.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from sparkmart.llm.packing import pack_documents
 from sparkmart.llm.pseudonyms import without_personal_data
 from sparkmart.llm.quality_rules import keep_good_documents
 from sparkmart.llm.simhash_dedup import keep_one_per_group
-from sparkmart.session import fresh_path
+from sparkmart.session import fresh_path, path_exists
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,11 +54,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents table under ``sf_dir``."""
+def run(spark: SparkSession, sf_dir: str, state: str | None = None) -> DataFrame:
+    """All stages over the documents table under ``sf_dir``. ``state`` is the folder of
+    the stages' results; those that it holds already are not computed again."""
+    state = state or fresh_path(spark, "corpus")
     docs = documents(spark, sf_dir)
-    for name, stage in STAGES:
-        path = fresh_path(spark, f"corpus-{name.replace(' ', '-')}")
-        stage(spark, docs, sf_dir).write.parquet(path)
+    for number, (name, stage) in enumerate(STAGES, 1):
+        path = f"{state}/{number}-{name.replace(' ', '-')}"
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
         docs = spark.read.parquet(path)
     return docs
