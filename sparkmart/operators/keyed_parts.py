@@ -21,6 +21,14 @@ def bucket_of(key: str, buckets: int = KEY_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets))
 
 
+def store_parts(tables: TableSet, table: str, rows: DataFrame, schema: str, key: str, part: Column,
+                buckets: int = KEY_BUCKETS) -> None:
+    """Let ``rows`` (one row per key) be the whole table, and index them anew."""
+    tables.replace(table, tables.write(rows, table, part))
+    stored = tables.read(table, schema).select(key, F.coalesce(part, F.lit("none")).alias("part"))
+    tables.replace(f"{table}_keys", tables.write(stored, f"{table}_keys", bucket_of(key, buckets)))
+
+
 def upsert_parts(tables: TableSet, table: str, rows: DataFrame, schema: str, key: str, part: Column,
                  buckets: int = KEY_BUCKETS) -> list[str]:
     """Replace the stored rows of the keys in ``rows`` (one row per key; NULL is a

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import string
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -154,6 +155,31 @@ def raw_column_profile(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+#: Columns that sources spell in their own ways, with the rule that reads each.
+SPELLED_COLUMNS = {
+    "raw_customers": {"customer_id": C.parse_id, "signup_date": C.parse_date_prefix},
+    "raw_transactions": {"transaction_id": C.parse_id, "customer_id": C.parse_id, "amount": C.parse_amount,
+                         "transaction_date": C.parse_date_strict},
+}
+
+
+def source_format_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every text format in which ids, dates and amounts arrive, with its rows, those
+    that cleaning can read, and the days it was first and last seen. A format is the
+    untrimmed text with ASCII digits as 9 and ASCII letters as a."""
+    parts = []
+    for table, rules in SPELLED_COLUMNS.items():
+        cells = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
+                                   rule(c).isNotNull().alias("is_readable")) for c, rule in rules.items()))
+        letters = string.digits + string.ascii_letters
+        shape = F.translate("value", letters, "9" * 10 + "a" * 52)
+        parts.append(tables.source_scan(spark, root, table).select(F.to_date("landed_at").alias("landed"), F.inline(cells))
+                     .where("value is not null").groupBy(F.lit(table).alias("table_name"), "column_name", shape.alias("format"))
+                     .agg(F.count("*").alias("rows"), F.count_if("is_readable").alias("readable"),
+                          F.min("landed").alias("first_landed"), F.max("landed").alias("last_landed")))
+    return parts[0].unionByName(parts[1])
+
+
 def _per_load(df: DataFrame, counts: dict) -> DataFrame:
     """Per load, from one pass grouped by whole rows: rows, repeated rows and
     the conditional ``counts`` (each a condition on the row's columns)."""
