@@ -22,6 +22,10 @@ DATE_ONLY = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DATE_PREFIX = r"(?s)\A[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?\z"
 AMOUNT = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
+#: Currency, sign, digits (plain or in groups of three), fraction and exponent of a number as people write it.
+WRITTEN_AMOUNT = (r"\A(?:[Uu][Ss][Dd] *)?([+-]?(?=[0-9.]*[0-9])(?:[0-9]{1,3}(?:,[0-9]{3})+|[0-9]*)(?:\.[0-9]*)?)"
+                  r"(?:[eE]([+-]?)0*([0-9]+))?\z")
+
 DEFAULT_AMOUNT_TYPE = "decimal(18,2)"
 
 
@@ -92,6 +96,23 @@ def invalid_amount_raw(c: Column | str, dtype: str = DEFAULT_AMOUNT_TYPE) -> Col
     return F.when(_col(c).isNotNull() & parse_amount(c, dtype).isNull(), as_text(c))
 
 
+def written_amount(c: Column | str, dtype: str = DEFAULT_AMOUNT_TYPE) -> Column:
+    """An amount that ``parse_amount`` rejects but that can be read in one way only:
+    with 'USD' before it, a plus sign, commas between groups of three digits, no digit
+    on one side of the point, or an exponent. Outer spaces, tabs and line breaks do not
+    count. Rounded half up; NULL for any other text and for an overflow.
+
+    An exponent of five digits or more gives zero or an overflow by its sign, as no
+    amount has enough digits to make up for it."""
+    t = F.btrim(as_text(c), F.lit(" \t\r\n"))
+    number = F.replace(F.regexp_extract(t, WRITTEN_AMOUNT, 1), F.lit(","), F.lit(""))
+    sign, exponent = F.regexp_extract(t, WRITTEN_AMOUNT, 2), F.regexp_extract(t, WRITTEN_AMOUNT, 3)
+    vanishes = (F.length(exponent) > 4) & ((sign == "-") | ~number.rlike("[1-9]"))
+    value = (F.when(vanishes, F.lit("0")).when(F.length(exponent) > 4, F.lit(None))
+             .when(exponent != "", F.concat(number, F.lit("e"), sign, exponent)).otherwise(number))
+    return F.when(t.rlike(WRITTEN_AMOUNT), value.try_cast(dtype))
+
+
 def normalize_status(c: Column | str) -> Column:
     """Trimmed, blank as NULL, upper-cased."""
     return F.upper(blank_to_null(c))

@@ -31,7 +31,12 @@ def _per_day(counts: DataFrame, validation_type: str) -> DataFrame:
 def daily_summary(run_results: DataFrame, check_results: DataFrame) -> DataFrame:
     """Per day: build results (success passed, error failed, any other status
     errored) and scan checks (PASSED, FAILED, ERROR; warnings only in the total)."""
-    return _per_day(run_summary(run_results), "build").unionByName(_per_day(scan_summary(check_results), "scan"))
+    return _per_day(run_summary(run_results), "build").unionByName(daily_scan_summary(check_results))
+
+
+def daily_scan_summary(check_results: DataFrame) -> DataFrame:
+    """The scan rows of ``daily_summary``."""
+    return _per_day(scan_summary(check_results), "scan")
 
 
 def step_passes(steps: DataFrame) -> F.Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.config import DEFAULT_AS_OF
@@ -64,37 +64,69 @@ def stored_scan_rows(audit: TableSet, table: str) -> DataFrame:
                                              "left_semi")
 
 
-def ingest_scan_results(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Append scan checks to the ``check_results`` audit table and scan metrics to
-    ``check_metrics``, both under ``target``, and return the check rows.
-
-    A scan is read from its document, or from its console log while there is no
-    readable one. It is read again when that file is another one or has changed, as a
-    new generation that takes the place of the one before; nothing else is added.
-    Documents are parsed in one pass for both tables, which change together."""
-    audit = TableSet(spark, target or fresh_path(spark, "scan_results"))
-    files = R.parsed_documents(tables.scan_artifacts(spark, root)).where("is_object")
+def _read_changed_scans(audit: TableSet, documents: DataFrame, logs: DataFrame) -> bool:
+    """Add a new generation of every scan whose file is another one or has changed,
+    without committing it. Returns whether there were any."""
+    spark = audit.spark
+    files = R.parsed_documents(documents).where("is_object")
     digest = F.xxhash64("body").alias("digest")
     docs = files.groupBy("scan_id").agg(F.min_by(F.struct("path", "written_at", "doc", digest), "path").alias("file"))
     rows = R.scan_rows(docs.select("scan_id", "file.*"), _tz(spark))
     found = checkpointed(rows)
-    logs = R.one_log_per_scan(tables.scan_logs(spark, root)).join(
-        found.where(F.col("kind") == R.READ).select("scan_id"), "scan_id", "left_anti")
+    logs = R.one_log_per_scan(logs).join(found.where(F.col("kind") == R.READ).select("scan_id"), "scan_id", "left_anti")
     read_logs = logs.select(F.lit(R.READ).alias("kind"), "scan_id", "path", digest)
     log_rows = R.log_check_rows(R.parse_scan_logs(logs)).withColumn("kind", F.lit(R.CHECKS))
     found = found.unionByName(log_rows, allowMissingColumns=True).unionByName(read_logs, allowMissingColumns=True)
     known = _newest_scans(audit).select("scan_id", "path", "digest")
     changed = checkpointed(found.where(F.col("kind") == R.READ).join(known, ["scan_id", "path", "digest"], "left_anti")
                            .select("scan_id"))
-    if not changed.isEmpty():
-        fresh = found.join(changed, "scan_id", "left_semi").withColumn("generation", F.lit(audit.number + 1).cast("bigint"))
-        written = audit.write(fresh, "scan_rows", F.col("kind"))
-        for table, folders in written.items():
-            audit.append(table, {"all": folders})
+    if changed.isEmpty():
+        return False
+    fresh = found.join(changed, "scan_id", "left_semi").withColumn("generation", F.lit(audit.number + 1).cast("bigint"))
+    for table, folders in audit.write(fresh, "scan_rows", F.col("kind")).items():
+        audit.append(table, {"all": folders})
+    return True
+
+
+def ingest_scan_results(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Append scan checks to the ``check_results`` audit table and scan metrics to
+    ``check_metrics``, both under ``target``, and return the check rows.
+
+    A scan is read from its document, or from its console log while there is no
+    readable one. It is read again when that file is another one or has changed, as a
+    new generation that takes the place of the one before; nothing else is added.
+    Documents are parsed in one pass for both tables, which change together."""
+    audit = TableSet(spark, target or fresh_path(spark, "scan_results"))
+    if _read_changed_scans(audit, tables.scan_artifacts(spark, root), tables.scan_logs(spark, root)):
         audit.commit()
     return stored_scan_rows(audit, R.CHECKS).select(*R.CHECK_RESULT_COLUMNS)
 
 
+def correct_scan_summaries(spark: SparkSession, documents: DataFrame, logs: DataFrame, target: str) -> DataFrame:
+    """Bring the scan checks stored under ``target``, and their daily summaries, in line
+    with the files delivered so far. Returns the days whose summary this changed, with
+    their counts before and after.
+
+    A document that arrives after its scan's log replaces the log's checks, and the day's
+    summary is corrected in the same commit. Files delivered again change nothing."""
+    audit = TableSet(spark, target)
+    before = _newest_summaries(audit)
+    if _read_changed_scans(audit, documents, logs):
+        _append_summaries(audit, P.daily_scan_summary(stored_scan_rows(audit, R.CHECKS)))
+        audit.commit()
+    after = _newest_summaries(audit)
+    counts = {c: c.removesuffix("_checks") for c in P.SUMMARY_COLUMNS[1:5]}
+
+    def per_day(summaries: DataFrame, prefix: str) -> DataFrame:
+        return summaries.select(F.to_date("validation_timestamp").alias("day"),
+                                *(F.col(c).alias(f"{prefix}_{name}") for c, name in counts.items()))
+
+    both = per_day(before, "old").join(per_day(after, "new"), "day", "full")
+    both = both.fillna(0, [c for c in both.columns if c != "day"])
+    changed = reduce(Column.__or__, (F.col(f"old_{name}") != F.col(f"new_{name}") for name in counts.values()))
+    return both.where(changed)
+
+
 def parse_scan_logs(spark: SparkSession, root: str) -> DataFrame:
     """Console logs parsed into (table, check, status) rows."""
     return R.parse_scan_logs(tables.scan_logs(spark, root)).select(
@@ -119,28 +151,37 @@ SUMMARIES = ("validation_type string, total_checks bigint, passed_checks bigint,
              "validation_timestamp timestamp_ntz, generation bigint")
 
 
+def _newest_summaries(audit: TableSet) -> DataFrame:
+    """The newest summary of every type and day; one of zeros for a day that lost all its rows."""
+    rows = audit.read("validation_summary", SUMMARIES).groupBy("validation_type", "validation_timestamp").agg(
+        F.max(F.struct("generation", *P.SUMMARY_COLUMNS)).alias("row"))
+    return rows.select(*(F.col("row")[c].alias(c) for c in P.SUMMARY_COLUMNS))
+
+
+def _append_summaries(audit: TableSet, summary: DataFrame) -> bool:
+    """Add the summaries that differ from the stored ones, without committing them.
+    Returns whether there were any."""
+    day = ["validation_type", "validation_timestamp"]
+    newest = _newest_summaries(audit)
+    emptied = newest.where("total_checks > 0").join(summary, day, "left_anti").select(
+        *day, *(F.lit(0).cast("bigint").alias(c) for c in P.SUMMARY_COLUMNS[1:5]))
+    changed = checkpointed(summary.join(newest, list(P.SUMMARY_COLUMNS), "left_anti").unionByName(emptied))
+    if changed.isEmpty():
+        return False
+    rows = changed.withColumn("generation", F.lit(audit.number + 1).cast("bigint"))
+    audit.append("validation_summary", audit.write(rows.coalesce(1), "validation_summary"))
+    return True
+
+
 def daily_validation_summary(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Per day, build and scan tallies, appended to the ``validation_summary`` audit
     table under ``target``. A day whose tallies have changed is appended again, and its
     newest row is the one returned; a day that lost all its rows gets one of zeros,
     which is not."""
     audit = TableSet(spark, target or fresh_path(spark, "validation_summary"))
-
-    def newest() -> DataFrame:
-        rows = audit.read("validation_summary", SUMMARIES).groupBy("validation_type", "validation_timestamp").agg(
-            F.max(F.struct("generation", *P.SUMMARY_COLUMNS)).alias("row"))
-        return rows.select(*(F.col("row")[c].alias(c) for c in P.SUMMARY_COLUMNS))
-
-    summary = P.daily_summary(run_results(spark, root), check_results(spark, root))
-    day = ["validation_type", "validation_timestamp"]
-    emptied = newest().where("total_checks > 0").join(summary, day, "left_anti").select(
-        *day, *(F.lit(0).cast("bigint").alias(c) for c in P.SUMMARY_COLUMNS[1:5]))
-    changed = checkpointed(summary.join(newest(), list(P.SUMMARY_COLUMNS), "left_anti").unionByName(emptied))
-    if not changed.isEmpty():
-        rows = changed.withColumn("generation", F.lit(audit.number + 1).cast("bigint"))
-        audit.append("validation_summary", audit.write(rows.coalesce(1), "validation_summary"))
+    if _append_summaries(audit, P.daily_summary(run_results(spark, root), check_results(spark, root))):
         audit.commit()
-    return newest().where("total_checks > 0")
+    return _newest_summaries(audit).where("total_checks > 0")
 
 
 def validation_summary_per_run(spark: SparkSession, root: str, target: str | None = None,

@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 from sparkmart.config import DEFAULT_AS_OF
 from sparkmart.functions.clean import ntz_literal
 from sparkmart.operators.graph import connected_components
+from sparkmart.operators.incremental import month_of
 from sparkmart.plans import models as M
+from sparkmart.plans.daily import DIMENSION
+from sparkmart.plans.stored_marts import FACT
+from sparkmart.session import fresh_path
 from sparkmart.sources import tables
+from sparkmart.sources.commits import TableSet
 
 CHANGE_T1 = dt.datetime(2024, 7, 1)
 CHANGE_T2 = dt.datetime(2025, 1, 1)
@@ -67,3 +72,45 @@ def customer_change_report(spark: SparkSession, root: str, t1: dt.datetime = CHA
         F.when(F.col("in_old").isNull(), "new").when(changed_columns != "", "changed")
         .otherwise("unchanged").alias("change"),
         F.when(F.col("in_old").isNotNull(), changed_columns).alias("changed_columns"))
+
+
+PERSONS = "customer_id bigint, person_id bigint"
+PERSON_FACT = f"{FACT}, person_id bigint"
+
+
+def merge_duplicate_customers(spark: SparkSession, root: str, state: str | None = None,
+                              as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """One row per person with what all their customer ids bought. Ids that share an
+    email, directly or through others, are one person, known by the least id; the
+    person's details come from the row that the dimension would keep if all had one id.
+
+    The map from ids to persons, the merged dimension and the fact with a ``person_id``
+    are stored at ``state`` together. Transactions of unknown customers have none."""
+    store = TableSet(spark, state or fresh_path(spark, "persons"))
+    staged = M.stage_customers(tables.raw_customers(spark, root), as_of).where("customer_id is not null")
+    linked = connected_components(staged, "customer_id", "email")
+    persons = staged.select("customer_id").distinct().join(linked, "customer_id", "left").select(
+        "customer_id", F.coalesce("component", "customer_id").alias("person_id"))
+    store.replace("customer_persons", store.write(persons, "customer_persons"))
+    persons = store.read("customer_persons", PERSONS)
+
+    merged = staged.join(persons, "customer_id").withColumn("customer_id", F.col("person_id"))
+    store.replace("dim_persons", store.write(M.dim_customers(merged, as_of), "dim_persons"))
+
+    fact = M.fact_transactions(M.stage_transactions(tables.raw_transactions(spark, root), as_of))
+    # Rows without a customer stay out of the join, where they would all meet in one task.
+    booked = fact.where("customer_id is not null").join(persons, "customer_id", "left")
+    booked = booked.unionByName(fact.where("customer_id is null"), allowMissingColumns=True)
+    store.replace("fact_transactions", store.write(booked.select(*M.FACT_COLUMNS, "person_id"), "fact_transactions",
+                                                   month_of("transaction_date")))
+    store.commit()
+
+    bought = store.read("fact_transactions", PERSON_FACT).where("person_id is not null").groupBy("person_id").agg(
+        F.count("*").alias("transactions"), F.count_if("is_success").alias("successful"),
+        F.sum(F.when(F.col("is_success"), F.col("amount"))).alias("success_amount"))
+    sizes = persons.groupBy("person_id").agg(F.count("*").alias("merged_ids"))
+    people = store.read("dim_persons", DIMENSION).withColumnRenamed("customer_id", "person_id")
+    return people.join(sizes, "person_id").join(bought, "person_id", "left").select(
+        F.col("person_id").alias("customer_id"), "merged_ids", "first_name", "last_name", "email", "region", "signup_date",
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in ("transactions", "successful")),
+        F.coalesce("success_amount", F.lit(0)).cast("decimal(28,2)").alias("success_amount"))
