@@ -134,14 +134,14 @@ def choose_terms(counts: dict[str, tuple[int, int]], toxic: int, clean: int) ->
     return kept
 
 
-def fit_slope(strengths: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def fit_slope(strengths: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
     """Intercept and slope of a logistic regression, kept finite by a small
-    penalty."""
+    penalty. Each strength and label stands for ``counts`` texts."""
     x, beta = np.stack([np.ones_like(strengths), strengths], 1), np.zeros(2)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2)
-        beta += np.linalg.solve(hessian, x.T @ (labels - p) - 0.01 * beta)
+        hessian = (x * (counts * p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2)
+        beta += np.linalg.solve(hessian, x.T @ (counts * (labels - p)) - 0.01 * beta)
     return float(beta[0]), float(max(beta[1], 0.0))
 
 
@@ -196,8 +196,9 @@ def learn(labelled: DataFrame, learnt_from: int = LEARNT_FROM) -> Lexicon:
 
         return convert
 
-    rated = map_batches(sample, rate, "toxic int, strength double").orderBy("strength", "toxic").collect()
-    lexicon.slope = fit_slope(np.array([r.strength for r in rated]), np.array([float(r.toxic) for r in rated]))
+    # Most texts have no match and hence one strength, so they are counted before they leave their tasks.
+    rated = map_batches(sample, rate, "toxic int, strength double").groupBy("strength", "toxic").count().collect()
+    lexicon.slope = fit_slope(*np.array(sorted(map(tuple, rated)), float).reshape(-1, 3).T)
     return lexicon
 
 
