@@ -7,6 +7,7 @@ form one interval of the suffix array with a common prefix of that length. A
 repeated run counts from a number of words on, and as every line has a word,
 intervals of at most that many lines tell whether a line lies in a long enough
 run with an earlier copy. Such lines are deleted; the first copy of a run stays.
+Where copies overlap, as in one line over and over, one turn of what repeats stays.
 Everything runs on DataFrame functions.
 """
 

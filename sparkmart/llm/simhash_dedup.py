@@ -10,8 +10,10 @@ A tree node holds a vantage point and a distance. What lies within the distance
 goes inside, the rest outside, and by the triangle inequality only what lies
 within the band's radius of the boundary has to be looked up on both sides. The
 trees are built from a bounded sample and only decide which shards meet; each
-shard then finds its links exactly. A shard gives links that connect its linked
-fingerprints, never all pairs.
+shard then finds its links exactly. With very many fingerprints the sample is too
+small to tell enough shards apart, so a shard that is too large is split again where
+it lies, by a tree over a sample of its own. A shard gives links that connect its
+linked fingerprints, never all pairs.
 """
 
 from __future__ import annotations
@@ -123,6 +125,21 @@ def shard_links(bits: np.ndarray, radius: int = MAX_BITS) -> tuple[np.ndarray, n
     return np.concatenate([none, *starts]), np.concatenate([none, *ends])
 
 
+def split_links(bits: np.ndarray, band: int, radius: int = MAX_BITS, shard: int = SHARD) -> tuple[np.ndarray, np.ndarray]:
+    """``shard_links`` of a shard of any size, for fingerprints that differ little in
+    ``band``: what is too large to compare goes through a tree of its own first. A
+    split has to halve the comparisons; where it can't, the shard is compared whole."""
+    bits = np.unique(bits)
+    if len(bits) > 4 * shard:
+        sample = np.random.default_rng(len(bits)).choice(bits, min(len(bits), SAMPLED), replace=False)
+        tree = Tree(sample, band, radius // len(BANDS), max(8, shard * len(sample) // len(bits)), 0, seed=len(bits))
+        parts = [part for _, part in tree.shards(bits)]
+        if 2 * sum(len(part) ** 2 for part in parts) <= len(bits) ** 2:
+            found = [split_links(part, band, radius, shard) for part in parts]
+            return np.concatenate([src for src, _ in found]), np.concatenate([dst for _, dst in found])
+    return shard_links(bits, radius)
+
+
 def links(distinct_bits: DataFrame, radius: int = MAX_BITS) -> DataFrame:
     """``(src, dst)`` links between different fingerprints that connect whatever
     is within ``radius`` bits, directly or through others. ``distinct_bits`` has
@@ -145,8 +162,11 @@ def links(distinct_bits: DataFrame, radius: int = MAX_BITS) -> DataFrame:
 
         return convert
 
+    ends = [tree.leaves for tree in trees]
+
     def within(table: pa.Table) -> pa.Table:
-        src, dst = shard_links(table["bits"].to_numpy().view(np.uint64), radius)
+        band = BANDS[int(np.searchsorted(ends, table["shard"][0].as_py(), side="right"))]
+        src, dst = split_links(table["bits"].to_numpy().view(np.uint64), band, radius)
         return pa.table({"src": src.view(np.int64), "dst": dst.view(np.int64)})
 
     sharded = map_batches(distinct_bits, start, "shard long, bits long")

@@ -11,10 +11,10 @@ from sparkmart.llm.byte_bpe import SPLIT_PATTERN, Encoder, parse_ranks
 from sparkmart.llm.common import vocabulary_bytes
 from sparkmart.llm.packing import Places, plan_sequences
 from sparkmart.llm.pseudonyms import Permutation, Pseudonyms, luhn_digit
-from sparkmart.llm.simhash_dedup import BANDS, Tree, fingerprint, shard_links
+from sparkmart.llm.simhash_dedup import BANDS, Tree, fingerprint, shard_links, split_links
 from sparkmart.llm.token_counts import WORD_START, PrefixTrie, unigram_scores
 from sparkmart.llm.topk_search import choose_pivots, search_block
-from sparkmart.llm.toxicity import Lexicon, fold
+from sparkmart.llm.toxicity import Lexicon, fit_slope, fold
 
 # Characters invented to upset tokenisers.
 ODD = "ab \n\t\r\x0b\x0c\x1c\x85\xa0　é1½٣'sdlIREre漢字😀́\x00.!$"
@@ -172,6 +172,43 @@ def test_shard_links_connect_like_all_pairs():
     assert all(len(x) == 0 for x in shard_links(np.zeros(0, np.uint64)))
 
 
+def components(nodes, sources, targets):
+    """The least fingerprint reachable from each of ``nodes``."""
+    top = {int(x): int(x) for x in nodes}
+
+    def find(x):
+        while top[x] != x:
+            x = top[x]
+        return x
+
+    for a, b in zip(sources.tolist(), targets.tolist(), strict=True):
+        a, b = find(a), find(b)
+        top[max(a, b)] = min(a, b)
+    return {x: find(x) for x in top}
+
+
+def test_large_shards_are_split_without_losing_links():
+    chance = np.random.default_rng(4)
+    bits = chance.integers(0, 1 << 63, 3000, np.uint64)
+    for _ in range(3):
+        flips = np.bitwise_or.reduce(np.uint64(1) << chance.integers(0, 64, (4, len(bits) // 2)).astype(np.uint64))
+        bits = np.concatenate([bits, bits[:len(bits) // 2] ^ flips])
+    bits = np.unique(bits)
+    found = [split_links(bits, band, shard=100) for band in BANDS]
+    split = components(bits, *(np.concatenate(side) for side in zip(*found, strict=True)))
+    assert split == components(bits, *shard_links(bits))
+    assert len(set(split.values())) < len(bits)
+    # Equal in the band, so that no tree can tell them apart.
+    alike = np.arange(600, dtype=np.uint64) << np.uint64(21)
+    assert components(alike, *split_links(alike, BANDS[0], shard=50)) == components(alike, *shard_links(alike))
+
+
+def test_counted_strengths_fit_like_single_ones():
+    strengths, labels, counts = np.array([0.0, 0.0, 1.5, 2.0]), np.array([0.0, 1.0, 0.0, 1.0]), np.array([40, 2, 3, 9])
+    single = fit_slope(np.repeat(strengths, counts), np.repeat(labels, counts), np.ones(counts.sum()))
+    assert fit_slope(strengths, labels, counts) == pytest.approx(single)
+
+
 def test_search_stops_early_but_exactly():
     chance = np.random.default_rng(2)
     v = np.concatenate([chance.integers(-50, 50, (1500, 8)), np.full((50, 8), 7)])
