@@ -24,13 +24,14 @@ from pyspark.sql import types as T
 
 from sparkmart.config import LATE_DATA_LOOKBACK_DAYS, SUCCESS_STATUSES
 from sparkmart.functions import clean as C
+from sparkmart.functions.artifacts import is_json_object, parse_document
 from sparkmart.operators import artifacts as R
 from sparkmart.operators.dedupe import latest_per_key
 from sparkmart.operators.incremental import merge_into_partitions, month_of, null_safe_on
 from sparkmart.plans.models import STAGE_TRANSACTION_ORDER, clean_transactions
 from sparkmart.sources.storage import materialize_table, stored
 from sparkmart.plans.quality import late_rows
-from sparkmart.session import ensure_checkpoint_dir, fresh_path, path_exists
+from sparkmart.session import checkpointed, ensure_checkpoint_dir, fresh_path, path_exists
 from sparkmart.sources.tables import ARTIFACT_SCHEMAS, RAW_TRANSACTIONS_SCHEMA, table_path
 
 
@@ -219,34 +220,36 @@ def late_arrival_alerts(spark: SparkSession, root: str, sink: str | None = None,
 CHECK_STORE_COLUMNS = (*R.CHECK_RESULT_COLUMNS, "file_path", "scan_day")
 
 
+def _files_to_read(batch: DataFrame) -> DataFrame:
+    """The file that each scan is read from: its readable document with the least path,
+    else its console log with the least path."""
+    files = R.distinct_files(batch.where("kind = 'scan'")).where(is_json_object(parse_document(F.col("body"))))
+    files = files.unionByName(R.distinct_files(batch.where("kind = 'log'"))).where("scan_id is not null and path is not null")
+    first = F.min(F.struct((F.col("kind") == "log").alias("is_log"), "path", "written_at", "body")).alias("file")
+    return files.groupBy("scan_id").agg(first).select("scan_id", "file.*")
+
+
 def _scan_batch(spark: SparkSession, target: str, tz: str):
     rank_cols = ["scan_id", "source", "file_path"]
 
     def rows_of(batch: DataFrame) -> DataFrame:
-        docs = R.parsed_documents(batch.where(F.col("kind") == "scan").drop("kind"))
-        docs = R.one_document_per(docs, "scan_id")
-        json_rows = R.flatten_scan_checks(docs, tz).join(docs.select("scan_id", F.col("path").alias("file_path")),
-                                                         "scan_id")
+        # Files are compared and parsed once, however often their rows are read below.
+        files = checkpointed(_files_to_read(batch))
+        docs = files.where("not is_log").withColumn("doc", parse_document(F.col("body")))
+        checks = R.flatten_scan_checks(docs, tz).unionByName(R.log_check_rows(R.parse_scan_logs(files.where("is_log"))))
+        checks = checks.join(files.select("scan_id", F.col("path").alias("file_path")), "scan_id")
         # A readable document with an empty checks array still wins over the
         # log: it leaves a marker row, removed when reading the table.
-        marker = docs.select("scan_id", F.col("path").alias("file_path"))
-        logs = R.one_log_per_scan(batch.where(F.col("kind") == "log").drop("kind"))
-        log_rows = R.log_check_rows(R.parse_scan_logs(logs)).join(
-            logs.select("scan_id", F.col("path").alias("file_path")), "scan_id")
-        log_marker = logs.select("scan_id", F.col("path").alias("file_path"))
-        empty = {c: F.lit(None) for c in R.CHECK_RESULT_COLUMNS if c not in ("scan_id",)}
-        markers = (marker.withColumn("source", F.lit("json"))
-                   .unionByName(log_marker.withColumn("source", F.lit("log"))))
-        mk = markers.select("scan_id", "file_path", "source",
-                            *[v.cast(_check_type(c)).alias(c) for c, v in empty.items() if c != "source"])
-        mk = mk.withColumn("item_index", F.lit(-1))
-        allrows = json_rows.unionByName(log_rows).unionByName(mk.select(*json_rows.columns))
+        markers = files.select("scan_id", F.lit(-1).alias("item_index"), F.when(F.col("is_log"), "log").otherwise("json").alias("source"),
+                               F.col("path").alias("file_path"))
         # A scan's document and log share its id and hence the day in it.
         day = F.regexp_extract("scan_id", "([0-9]{8})", 1)
-        return allrows.withColumn("scan_day", F.when(day != "", day))
+        return checks.unionByName(markers, allowMissingColumns=True).withColumn("scan_day", F.when(day != "", day))
 
     def resolve(affected: DataFrame | None, delta: DataFrame) -> DataFrame:
-        every = delta if affected is None else affected.unionByName(delta.select(*affected.columns))
+        if affected is None:  # A batch reads one file per scan.
+            return delta
+        every = affected.unionByName(delta.select(*affected.columns))
         # Per scan: a document beats a log, then the least file path wins.
         pick = (every.select("scan_id", "source", "file_path").distinct()
                 .withColumn("rank", F.struct((F.col("source") == "log").alias("is_log"), F.col("file_path")))
@@ -263,14 +266,6 @@ def _scan_batch(spark: SparkSession, target: str, tz: str):
     return apply
 
 
-def _check_type(c: str) -> str:
-    if c in ("scan_start_timestamp", "scan_end_timestamp", "scan_timestamp"):
-        return "timestamp_ntz"
-    if c in ("item_index", "check_location_line", "check_location_col"):
-        return "int"
-    return "string"
-
-
 SCAN_STREAM_SCHEMA = ("scan_id string, item_index int, source string, table_name string, check_name string, "
                       "check_status string, check_value string, scan_timestamp timestamp_ntz")
 

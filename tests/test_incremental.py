@@ -6,7 +6,7 @@ from decimal import Decimal
 import pandas as pd
 from pyspark.sql import functions as F
 
-from sparkmart.operators.incremental import load_run, replay_final_table
+from sparkmart.operators.incremental import load_run, merge_into_partitions, replay_final_table
 from sparkmart.operators.versions import key_versions, landing_runs
 from sparkmart.plans.loads import incremental_load_transactions_fact
 from sparkmart.plans.models import STAGE_TRANSACTION_ORDER, clean_transactions
@@ -98,3 +98,14 @@ def test_watermark_cap_ignores_future_rows(spark, scratch):
     from sparkmart.operators.incremental import high_watermark
     capped = batch.where(F.col("d") >= high_watermark(target, "d", cap=dt.date(2023, 6, 8)))
     assert capped.count() == 1
+
+
+def test_merges_write_few_files(spark, scratch):
+    """Rows of a month lie in many tasks, but are written by one, on the first merge and later."""
+    import glob
+    schema = "id bigint, txn_month string"
+    for first in (0, 60):
+        rows = spark.range(first, first + 120, 1, 8).selectExpr("id", "concat('2024-0', 1 + id % 5) as txn_month")
+        assert len(merge_into_partitions(spark, scratch, rows, ["id"], "txn_month", schema)) == 5
+        assert len(glob.glob(f"{scratch}/*/part-*.parquet")) == 5
+    assert spark.read.parquet(scratch).count() == 180
