@@ -39,8 +39,8 @@ def landing_runs(*landings: DataFrame, ts: str = "landed_at") -> DataFrame:
 def key_versions(rows: DataFrame, key: str, order: Sequence[Column | str], runs: DataFrame,
                  ts: str = "landed_at") -> DataFrame:
     """Per key and landing day, the winning row (greatest ``order``, NULLs
-    lowest), with ``start`` (its run) and ``end`` (the key's next landing run,
-    NULL if none). NULL keys form one key."""
+    lowest), with ``start`` (its run), ``before`` and ``end`` (the key's previous
+    and next landing runs, NULL if none). NULL keys form one key."""
     payload = [c for c in rows.columns if c != key]
     per_day = (rows.withColumn("landing_date", F.to_date(ts))
                .groupBy(key, "landing_date").agg(F.max(ordered_row(order, payload)).alias("_w")))
@@ -48,7 +48,7 @@ def key_versions(rows: DataFrame, key: str, order: Sequence[Column | str], runs:
     v = per_day.join(run_of_day, "landing_date").select(
         key, F.col("run_no").alias("start"), *[F.col(f"_w._p_{c}").alias(c) for c in payload])
     nxt = Window.partitionBy(key).orderBy("start")
-    return v.withColumn("end", F.lead("start").over(nxt))
+    return v.select("*", F.lag("start").over(nxt).alias("before"), F.lead("start").over(nxt).alias("end"))
 
 
 def explode_validity(versions: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.config import DEFAULT_AS_OF, FRESHNESS_LIMIT_SECONDS, LATE_DATA_LOOKBACK_DAYS
 from sparkmart.functions.clean import ntz_literal
-from sparkmart.operators.incremental import month_of, replay_writes
+from sparkmart.operators.incremental import key_courses, month_of, replay_courses, replay_writes
 from sparkmart.operators.keyed_parts import upsert_parts
 from sparkmart.operators.versions import explode_validity, key_versions, landing_runs
 from sparkmart.plans.models import FACT_COLUMNS, STAGE_TRANSACTION_ORDER, clean_transactions
@@ -96,19 +96,23 @@ def lookback_tradeoff(spark: SparkSession, root: str, lengths: tuple[int, ...] =
     rows loaded over all runs, and how many transactions of a full load the
     fact would lack, hold with other values, or hold as they are."""
     _, runs, versions = transaction_versions(spark, root)
-    values = F.struct("customer_id", "amount_clean", "transaction_date", "status", "is_success")
+    courses = key_courses(versions, "transaction_id", "transaction_date",
+                          ("customer_id", "amount_clean", "transaction_date", "status", "is_success"))
     times = F.aggregate("write_spans", F.lit(0).cast("bigint"), lambda total, span: total + span["l"] - span["f"] + 1)
     rows = []
     for days in lengths:
-        written, _ = replay_writes(spark, versions, runs, "transaction_id", "transaction_date", days)
-        per_id = written.groupBy("transaction_id").agg(
-            F.sum(times).alias("loaded"), F.max_by(values, "last_run").alias("held"),
-            F.max_by(values, "start").alias("latest"))
-        same = F.col("held").eqNullSafe(F.col("latest"))
-        rows.append(per_id.agg(
-            F.lit(days).alias("lookback_days"), F.coalesce(F.sum("loaded"), F.lit(0)).cast("bigint").alias("loaded"),
-            F.count_if(F.col("held").isNull()).alias("missing"),
-            F.count_if(F.col("held").isNotNull() & ~same).alias("outdated"), F.count_if(same).alias("complete")))
+        written, _ = replay_courses(spark, courses, runs, "transaction_date", days)
+        # Whether the version written last has the latest values; NULL when none was written.
+        per_course = written.groupBy("course", "keys").agg(F.sum(times).alias("loaded"), F.max_by("latest", "last_run").alias("same"))
+
+        def count(rule: Column) -> Column:
+            return F.coalesce(F.sum(F.when(rule, F.col("keys"))), F.lit(0)).cast("bigint")
+
+        rows.append(per_course.agg(
+            F.lit(days).alias("lookback_days"),
+            F.coalesce(F.sum(F.col("loaded") * F.col("keys")), F.lit(0)).cast("bigint").alias("loaded"),
+            count(F.col("same").isNull()).alias("missing"), count(~F.col("same")).alias("outdated"),
+            count(F.col("same")).alias("complete")))
     return reduce(DataFrame.unionByName, rows)
 
 
@@ -116,7 +120,7 @@ def late_resend_value_changes(spark: SparkSession, root: str, days: int = LATE_D
     """Per landing day: transactions sent again, those whose amount or status
     changed, and how many of these changes the daily load wrote or dropped."""
     runs_df, runs, versions = transaction_versions(spark, root)
-    written, _ = replay_writes(spark, versions, runs, "transaction_id", "transaction_date", days)
+    written, *_ = replay_writes(spark, versions, runs, "transaction_id", "transaction_date", days)
     # A transaction has one version per day it landed, so these windows are small.
     by_id = Window.partitionBy("transaction_id").orderBy("start")
     earlier = by_id.rowsBetween(Window.unboundedPreceding, -1)

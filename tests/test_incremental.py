@@ -6,7 +6,7 @@ from decimal import Decimal
 import pandas as pd
 from pyspark.sql import functions as F
 
-from sparkmart.operators.incremental import load_run, merge_into_partitions, replay_final_table
+from sparkmart.operators.incremental import key_courses, load_run, merge_into_partitions, replay_final_table
 from sparkmart.operators.versions import key_versions, landing_runs
 from sparkmart.plans.loads import incremental_load_transactions_fact
 from sparkmart.plans.models import STAGE_TRANSACTION_ORDER, clean_transactions
@@ -109,3 +109,20 @@ def test_merges_write_few_files(spark, scratch):
         assert len(merge_into_partitions(spark, scratch, rows, ["id"], "txn_month", schema)) == 5
         assert len(glob.glob(f"{scratch}/*/part-*.parquet")) == 5
     assert spark.read.parquet(scratch).count() == 180
+
+
+def test_keys_with_equal_landings_share_a_course(spark):
+    """However many keys there are, the schedule of the daily loads is worked out on a few courses."""
+    days = [dt.datetime(2024, 3, d, 8) for d in (1, 2, 3)]
+    data = [(str(k), "5", amount, "2024-03-01", "SUCCESS", day, 1) for k in range(300)
+            for day, amount in ((days[0], "1.00"), (days[1], "2.00" if k % 3 == 0 else "1.00"))[:1 + (k % 3 < 2)]]
+    raw = spark.createDataFrame([*data, ("300", "5", "1.00", None, "SUCCESS", days[2], 3)], RAW_TRANSACTIONS_SCHEMA)
+    versions = key_versions(clean_transactions(raw).drop("ingestion_ts"), "transaction_id", list(STAGE_TRANSACTION_ORDER),
+                            landing_runs(raw))
+    courses = key_courses(versions, "transaction_id", "transaction_date", ("amount_clean", "status")).collect()
+    by_course = {}
+    for r in sorted(courses, key=lambda r: r.start):
+        by_course.setdefault((r.course, r["keys"]), []).append((r.start, r.end, r.latest))
+    assert sorted(((keys, steps) for (_, keys), steps in by_course.items()), key=str) == [
+        (1, [(3, None, True)]), (100, [(1, 2, False), (2, None, True)]),
+        (100, [(1, 2, True), (2, None, True)]), (100, [(1, None, True)])]
