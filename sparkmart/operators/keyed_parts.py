@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.operators.incremental import null_safe_on, upsert_by_key
-from sparkmart.session import checkpointed
 from sparkmart.sources.commits import TableSet
 
 #: Hash buckets of an index, and the folders that a bucket gathers before it is rewritten as one.
@@ -32,14 +31,14 @@ def store_parts(tables: TableSet, table: str, rows: DataFrame, schema: str, key:
 def upsert_parts(tables: TableSet, table: str, rows: DataFrame, schema: str, key: str, part: Column,
                  buckets: int = KEY_BUCKETS) -> list[str]:
     """Replace the stored rows of the keys in ``rows`` (one row per key; NULL is a
-    key) and insert the rest. Returns the parts rewritten. They and the buckets
+    key) and insert the rest. ``rows`` are read several times and should be stored. Returns the parts rewritten. They and the buckets
     touched come to the driver: a table has one part per month.
 
     The index may name a part that a key has left since. That costs a part read in
     vain, and is put right when the bucket is rewritten."""
     kind = next(f.dataType.simpleString() for f in rows.schema.fields if f.name == key)
     index, entry = f"{table}_keys", f"{key} {kind}, part string"
-    placed = checkpointed(rows.withColumn("part", F.coalesce(part, F.lit("none"))))
+    placed = rows.withColumn("part", F.coalesce(part, F.lit("none")))
     coming = placed.select(key, "part", bucket_of(key, buckets).cast("string").alias("bucket"))
     touched = [r[0] for r in coming.select("bucket").distinct().collect()]
     known = tables.read(index, entry, touched)

@@ -94,8 +94,8 @@ def _next_closing(tables: TableSet, raw: DataFrame, last: dt.date, closing: dt.d
     opened = dt.datetime.combine((closing - dt.timedelta(days=1)).replace(day=1), dt.time())
     landed = raw.where((F.col("landed_at") >= ntz_literal(opened)) & (F.col("landed_at") < ntz_literal(at)))
     # A later landing always wins, so the month's own rows are all that staging has to look at.
-    touched = upsert_parts(tables, "staged_transactions", M.fact_transactions(M.stage_transactions(landed, at)), FACT,
-                           "transaction_id", month_of("transaction_date"))
+    staged = checkpointed(M.fact_transactions(M.stage_transactions(landed, at)))
+    touched = upsert_parts(tables, "staged_transactions", staged, FACT, "transaction_id", month_of("transaction_date"))
     fresh = (tables.read("staged_transactions", FACT, touched).where("transaction_date is not null")
              .groupBy(_month_start("transaction_date").alias("month"))
              .agg(F.count("*").alias("n"), F.sum(F.when(F.col("is_success"), F.col("amount"))).alias("amount")))
