@@ -9,6 +9,9 @@ rest are appended to typed raw tables, which are created when absent.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +20,6 @@ from sparkmart.sources.tables import RAW_SCHEMAS
 
 CSV_OPTIONS = {
     "header": "true",
-    "multiLine": "true",
     "quote": '"',
     "escape": '"',
     "mode": "PERMISSIVE",
@@ -32,11 +34,27 @@ LANDED_COLUMNS = ("table_name", "transaction_id", "customer_id", "name", "email"
                   "amount", "transaction_date", "status", "landed_at", "load_id")
 
 
+def files_by_line_breaks(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
+    """The CSV files under ``path`` that may have line breaks within quotes, and the rest.
+
+    Many tasks can share a file of the second kind, however large it is. One of the
+    first kind has to be read from its start by one task. It is told by a line with an
+    odd number of quotes."""
+    lines = spark.read.text(path)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    broken = {r[0] for r in lines.where(quotes % 2 == 1).select(F.input_file_name()).distinct().collect()}
+    files = sorted(lines.inputFiles())
+    return [unquote(f) for f in files if f in broken], [unquote(f) for f in files if f not in broken]
+
+
 def source_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """CSV files under ``path`` read with ``schema`` plus ``_corrupt_record``
     and ``file_name``; blank text becomes NULL."""
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField("_corrupt_record", T.StringType())])
-    df = spark.read.schema(with_corrupt).options(**CSV_OPTIONS).csv(path)
+    broken, whole = files_by_line_breaks(spark, path)
+    reads = [spark.read.schema(with_corrupt).options(**CSV_OPTIONS).option("multiLine", spans).csv(files)
+             for spans, files in ((True, broken), (False, whole)) if files]
+    df = reduce(DataFrame.unionByName, reads) if reads else spark.createDataFrame([], with_corrupt)
     text = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
     return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if c in text else F.col(c) for c in schema.names],
                      "_corrupt_record", F.input_file_name().alias("file_name"))
