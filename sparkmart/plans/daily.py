@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sparkmart.config import LATE_DATA_LOOKBACK_DAYS, VALID_STATUSES
 from sparkmart.functions.clean import ntz_literal
 from sparkmart.operators.checks import DIM_CHECKS, FACT_CHECKS
-from sparkmart.operators.incremental import FLOOR_DATE
+from sparkmart.operators.incremental import FLOOR_DATE, LANDED_ONCE
 from sparkmart.operators.reports import validation_summary
 from sparkmart.operators.row_tests import row_test_suite
 from sparkmart.plans import models as M
@@ -184,16 +184,17 @@ def _first_fact(tables: TableSet, transactions: DataFrame, runs: list, days: int
     """Store the fact of the last run, and return what every run saw of it."""
     n, key = len(runs), "transaction_id"
     written, watermarks, loaded = S.first_fact(tables, transactions, runs, days)
+    columns, stored = (key, "transaction_date", "status", "first_run"), written.where("first_run is not null")
     until = F.lead("first_run").over(Window.partitionBy(key).orderBy("first_run"))
-    held = checkpointed(written.where("first_run is not null").select(key, "transaction_date", "status", "first_run",
-                                                                      until.alias("until")))
+    held = checkpointed(stored.where(LANDED_ONCE).select(*columns, F.lit(None).cast("int").alias("until")).unionByName(
+        stored.where(f"not ({LANDED_ONCE})").select(*columns, until.alias("until"))))
     rows, ids, repeats, statuses, fresh = (name for name in SCAN if name[1] == "fact_transactions")
     values = _held(held, n, {rows: F.lit(True), ids: F.col(key).isNull(), repeats: F.lit(False),
                              statuses: ~F.col("status").isin(list(VALID_STATUSES))}, "first_run", "until")
     # A future date stops being one with the first run that ends on or after it.
     ends = F.array(*(F.lit(at.date()) for _, _, at in runs))
     due = F.size(F.filter(ends, lambda end: end < F.col("transaction_date"))) + 1
-    ahead = held.where(due > F.col("first_run")).withColumn("until", F.least("until", due))
+    ahead = held.where(F.element_at(ends, F.col("first_run")) < F.col("transaction_date")).withColumn("until", F.least("until", due))
     values |= _held(ahead, n, {MART[1]: F.lit(True)}, "first_run", "until")
     # The watermark of the next run tells the greatest date after this one.
     latest = held.where("until is null").agg(F.max("transaction_date")).first()[0]
